@@ -60,7 +60,7 @@ def date_key(value) -> int:
 def date_of_key(col: str | Column) -> Column:
     """The DATE an integer ``YYYYMMDD`` key names (NULL if it names no date)."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.try_to_date(F.lpad(c.cast("string"), 8, "0"), F.lit("yyyyMMdd"))
+    return F.try_to_date(F.lpad(c.cast("string"), 8, "0"), "yyyyMMdd")
 
 
 def hour_label(hour: str | Column) -> Column:

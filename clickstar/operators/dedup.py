@@ -18,8 +18,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_per_key(df: DataFrame, key: str, order: str = "loaded_at") -> DataFrame:
-    """One row per ``key``: the values of its delivery with the greatest ``order``."""
-    others = [c for c in df.columns if c not in (key, order)]
+def latest_per_key(df: DataFrame, key: str | list[str], order: str = "loaded_at") -> DataFrame:
+    """One row per ``key`` (a column or several): the values of its row with the greatest ``order``."""
+    keys = [key] if isinstance(key, str) else list(key)
+    others = [c for c in df.columns if c not in keys and c != order]
     aggs = [F.max_by(c, order).alias(c) for c in others] + [F.max(order).alias(order)]
-    return df.groupBy(key).agg(*aggs).select(*df.columns)
+    return df.groupBy(*keys).agg(*aggs).select(*df.columns)
+
+
+def upsert_latest(target: DataFrame, batch: DataFrame, key: str, order: str = "loaded_at") -> DataFrame:
+    """Merge a batch of deliveries into a current table by ``key``; the latest delivery wins.
+
+    A batch row with a new key is inserted; one with a stored key replaces the
+    stored row when it is later, otherwise it is ignored. Only the keys the
+    batch touches are regrouped: the rest of the target passes through an
+    anti-join, which adaptive execution runs as a broadcast when the batch is
+    small, so the target itself is not shuffled. Merging the same batch again
+    changes nothing.
+    """
+    batch = batch.select(*target.columns)
+    keys = batch.select(key).distinct()
+    untouched = target.join(keys, key, "left_anti")
+    touched = target.join(keys, key, "left_semi").unionByName(batch)
+    return untouched.unionByName(latest_per_key(touched, key, order))

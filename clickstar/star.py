@@ -75,6 +75,20 @@ class Star:
             return df
         return latest_per_key(df, FACT_KEY[name], LOAD_TIME)
 
+    def materialized(self) -> "Star":
+        """A star whose current facts are computed once and checkpointed to the shared checkpoint folder.
+
+        Use it when many reports run over the same star: the latest-delivery
+        reduction then runs once instead of once per report.
+        """
+        from clickstar.session import checkpoint_dir
+
+        checkpoint_dir(self.spark)
+        frames = {name: self.table(name) for name in SCHEMAS if name not in FACT_KEY}
+        for name in FACT_KEY:
+            frames[name] = self.current(name).checkpoint(eager=True)
+        return Star.from_frames(self.spark, frames, current=True)
+
     @property
     def clicks(self) -> DataFrame:
         return self.current(CLICKS)
