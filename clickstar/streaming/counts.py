@@ -2,74 +2,93 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from clickstar.functions.measures import date_of_key
 from clickstar.operators.dedup import latest_per_key
 from clickstar.streaming.ingest import delivery_stream, write_batch_once
 
 DELTA_SCHEMA = "linkkey long, datekey int, clicks long, atc_clicks long"
-STATE_SCHEMA = "loaded_at timestamp, linkkey long, datekey int, atc long"
+VERSION_COLUMNS = ["clickfactkey", "linkkey", "datekey", "is_atc_click", "loaded_at"]
 
 
-def _none(v):
-    return None if pd.isna(v) else v
+def _applied_before(spark: SparkSession, versions: str, batch_id: int, keys: DataFrame) -> DataFrame:
+    """The latest applied version of each of ``keys`` from batches before ``batch_id``.
+
+    The versions table is scanned once, filtered by a semi-join on the batch's
+    keys (a broadcast when the batch is small), and only the matches are
+    reduced, so the table itself is never shuffled.
+    """
+    if not _has_batches(spark, versions):
+        return None
+    seen = spark.read.parquet(versions).where(F.col("batch") < F.lit(batch_id)).select(*VERSION_COLUMNS)
+    return latest_per_key(seen.join(keys, "clickfactkey", "left_semi"), "clickfactkey")
+
+
+def _has_batches(spark: SparkSession, folder: str) -> bool:
+    from clickstar.streaming.ingest import _fs
+
+    fs, p = _fs(spark, folder)
+    return bool(fs.exists(p))
 
 
-def _click_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """For one click: retract its previous (link, day, ATC) contribution and add its latest one.
+def apply_click_batch(batch: DataFrame, batch_id: int, versions: str, deltas: str) -> None:
+    """Fold one micro-batch of click deliveries into the per-(link, day) count changes.
 
-    The state holds the click's latest applied delivery; an older or equal
-    delivery changes nothing.
+    Each click's newest delivery in the batch is compared with the version
+    already applied for it: a newer delivery retracts the old (link, day, ATC)
+    contribution and adds its own; an older or equal one changes nothing. The
+    applied versions and the summed changes are each committed once per batch
+    id; both depend only on earlier batches, so a replay writes the same rows.
     """
-    rows = pd.concat(list(batches))
-    latest = rows.loc[rows["loaded_at"].idxmax()]
-    ts = latest["loaded_at"]
-    atc = 1 if latest["is_atc_click"] is True or latest["is_atc_click"] == 1 else 0
-    new = (_none(latest["linkkey"]), _none(latest["datekey"]), atc)
-    out = []
-    if state.exists:
-        prev_ts, prev_link, prev_day, prev_atc = state.get
-        if ts <= pd.Timestamp(prev_ts):
-            return
-        out.append((prev_link, prev_day, -1, -int(prev_atc)))
-    out.append((new[0], new[1], 1, atc))
-    state.update((ts.to_pydatetime() if hasattr(ts, "to_pydatetime") else ts, new[0], new[1], atc))
-    frame = pd.DataFrame(out, columns=["linkkey", "datekey", "clicks", "atc_clicks"])
-    yield frame.astype({"linkkey": "Int64", "datekey": "Int32", "clicks": "int64", "atc_clicks": "int64"})
+    spark = batch.sparkSession
+    latest = latest_per_key(batch.select(*VERSION_COLUMNS), "clickfactkey")
+    prev = _applied_before(spark, versions, batch_id, latest.select("clickfactkey"))
+    atc = F.col("is_atc_click").eqNullSafe(True).cast("bigint")
+    if prev is None:
+        newer = latest
+        retract = None
+    else:
+        p = prev.select("clickfactkey", F.col("loaded_at").alias("_prev_at"), F.col("linkkey").alias("_prev_link"),
+                        F.col("datekey").alias("_prev_day"), atc.alias("_prev_atc"))
+        joined = latest.join(p, "clickfactkey", "left")
+        newer_rows = joined.where(F.col("_prev_at").isNull() | (F.col("loaded_at") > F.col("_prev_at")))
+        newer = newer_rows.select(*VERSION_COLUMNS)
+        retract = newer_rows.where(F.col("_prev_at").isNotNull()).select(
+            F.col("_prev_link").alias("linkkey"), F.col("_prev_day").alias("datekey"),
+            F.lit(-1).cast("bigint").alias("clicks"), (-F.col("_prev_atc")).alias("atc_clicks"))
+    add = newer.select("linkkey", "datekey", F.lit(1).cast("bigint").alias("clicks"), atc.alias("atc_clicks"))
+    changes = add if retract is None else add.unionByName(retract)
+    summed = changes.groupBy("linkkey", "datekey").agg(F.sum("clicks").alias("clicks"),
+                                                       F.sum("atc_clicks").alias("atc_clicks"))
+    write_batch_once(summed, deltas, batch_id)
+    write_batch_once(newer, versions, batch_id)
 
 
 def start_daily_link_clicks(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True):
     """Keep per-(link, day) click and ATC counts current from a click delivery stream.
 
-    A stateful operator keyed by ``clickfactkey`` turns each redelivery into a
-    retraction of the click's earlier contribution plus its new one. Each
-    micro-batch's changes are summed per (link, day) and committed once per
-    batch id; :func:`read_daily_link_clicks` folds them into the counts.
+    Progress lives in the streaming checkpoint; the per-click applied versions
+    (the operator's state) and the count changes live under ``table``.
+    :func:`read_daily_link_clicks` folds the committed changes into counts.
     """
-    deltas = (stream.select("clickfactkey", "linkkey", "datekey", "is_atc_click", "loaded_at")
-              .groupBy("clickfactkey")
-              .applyInPandasWithState(_click_deltas, DELTA_SCHEMA, STATE_SCHEMA, "append",
-                                      GroupStateTimeout.NoTimeout))
+    versions, deltas = os.path.join(table, "versions"), os.path.join(table, "changes")
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        summed = batch.groupBy("linkkey", "datekey").agg(F.sum("clicks").alias("clicks"),
-                                                          F.sum("atc_clicks").alias("atc_clicks"))
-        write_batch_once(summed, table, batch_id)
+        apply_click_batch(batch, batch_id, versions, deltas)
 
-    writer = deltas.writeStream.foreachBatch(commit).option("checkpointLocation", checkpoint)
+    writer = stream.select(*VERSION_COLUMNS).writeStream.foreachBatch(commit).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def read_daily_link_clicks(spark: SparkSession, table: str) -> DataFrame:
     """Current per-(link, day) counts: the committed changes summed, groups with clicks kept."""
-    return (spark.read.schema(DELTA_SCHEMA).parquet(table).select("linkkey", "datekey", "clicks", "atc_clicks")
+    changes = os.path.join(table, "changes")
+    return (spark.read.schema(DELTA_SCHEMA).parquet(changes).select("linkkey", "datekey", "clicks", "atc_clicks")
             .groupBy("linkkey", "datekey").agg(F.sum("clicks").cast("bigint").alias("clicks"),
                                                F.sum("atc_clicks").cast("bigint").alias("atc_clicks"))
             .where(F.col("clicks") > 0).orderBy("linkkey", "datekey"))
