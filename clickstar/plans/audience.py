@@ -114,3 +114,13 @@ AUDIENCE_DAY_OF_WEEK_SQL = WITH_CURRENT + (
 AUDIENCE_DAY_OF_WEEK_NESTED_SQL = WITH_CURRENT + (
     "SELECT row_number() OVER (ORDER BY dayofweek(d.datetime))::INT AS position, dayname(d.datetime) AS category, "
     "count(*) AS value FROM c JOIN dimdate d USING (datekey) GROUP BY dayofweek(d.datetime), 2 ORDER BY 1")
+
+
+def audience_state_in_country(spark, source, country_name="Kastrel", start_date=None, end_date=None) -> DataFrame:
+    """Clicks per state name within one country (exact name)."""
+    return audience_state(spark, source, country_name, start_date, end_date)
+
+
+AUDIENCE_STATE_IN_COUNTRY_SQL = WITH_CURRENT + (
+    "SELECT g.state_name AS category, count(*) AS value FROM c JOIN dimlocation g USING (locationkey) "
+    "WHERE g.state_name IS NOT NULL AND g.country_name = 'Kastrel' GROUP BY 1 ORDER BY value DESC, category")

@@ -217,3 +217,56 @@ CAMPAIGN_UTM_MATRIX_SQL = WITH_CURRENT + """, p AS (
   SELECT campaignkey, 'term', utm_term FROM c)
 SELECT m.campaign_natural_key, p.tag, p.tag_value, count(*) AS value
 FROM p JOIN dimcampaign m USING (campaignkey) WHERE p.tag_value <> '' GROUP BY 1, 2, 3"""
+
+
+def campaign_utm_source(spark, source, campaign=DEFAULT_CAMPAIGN, start_date=None, end_date=None) -> DataFrame:
+    """The campaign's clicks per UTM source."""
+    return campaign_utm_performance(spark, source, campaign, "source", start_date, end_date)
+
+
+def campaign_utm_medium(spark, source, campaign=DEFAULT_CAMPAIGN, start_date=None, end_date=None) -> DataFrame:
+    """The campaign's clicks per UTM medium."""
+    return campaign_utm_performance(spark, source, campaign, "medium", start_date, end_date)
+
+
+def campaign_utm_content(spark, source, campaign=DEFAULT_CAMPAIGN, start_date=None, end_date=None) -> DataFrame:
+    """The campaign's clicks per UTM content (long values included as stored)."""
+    return campaign_utm_performance(spark, source, campaign, "content", start_date, end_date)
+
+
+def campaign_utm_term(spark, source, campaign=DEFAULT_CAMPAIGN, start_date=None, end_date=None) -> DataFrame:
+    """The campaign's clicks per UTM term (a long tail)."""
+    return campaign_utm_performance(spark, source, campaign, "term", start_date, end_date)
+
+
+def campaign_utm_campaign(spark, source, campaign=DEFAULT_CAMPAIGN, start_date=None, end_date=None) -> DataFrame:
+    """The campaign's clicks per UTM campaign tag (the ``campaign_name`` tag)."""
+    return campaign_utm_performance(spark, source, campaign, "campaign_name", start_date, end_date)
+
+
+def campaign_click_trends_since(spark, source, campaign=DEFAULT_CAMPAIGN, start_date="2024-03-01") -> DataFrame:
+    """The campaign's daily clicks from ``start_date`` on (a lone lower bound)."""
+    return campaign_click_trends(spark, source, campaign, start_date=start_date, end_date=None)
+
+
+def campaign_click_trends_until(spark, source, campaign=DEFAULT_CAMPAIGN, end_date="2024-02-29") -> DataFrame:
+    """The campaign's daily clicks up to ``end_date`` (a lone upper bound)."""
+    return campaign_click_trends(spark, source, campaign, start_date=None, end_date=end_date)
+
+
+def _utm_sql(col: str) -> str:
+    return WITH_CURRENT + (f"SELECT {col} AS category, count(*) AS value FROM c WHERE {_CMP} AND {col} <> '' "
+                           "GROUP BY 1 ORDER BY value DESC, category")
+
+
+CAMPAIGN_UTM_SOURCE_SQL = _utm_sql("utm_source")
+CAMPAIGN_UTM_MEDIUM_SQL = _utm_sql("utm_medium")
+CAMPAIGN_UTM_CONTENT_SQL = _utm_sql("utm_content")
+CAMPAIGN_UTM_TERM_SQL = _utm_sql("utm_term")
+CAMPAIGN_UTM_CAMPAIGN_SQL = _utm_sql("utm_campaign")
+CAMPAIGN_CLICK_TRENDS_SINCE_SQL = WITH_CURRENT + (
+    f"SELECT d.fulldate AS date, count(*) AS value FROM c JOIN dimdate d USING (datekey) WHERE {_CMP} "
+    "AND d.fulldate >= DATE '2024-03-01' GROUP BY 1 ORDER BY 1")
+CAMPAIGN_CLICK_TRENDS_UNTIL_SQL = WITH_CURRENT + (
+    f"SELECT d.fulldate AS date, count(*) AS value FROM c JOIN dimdate d USING (datekey) WHERE {_CMP} "
+    "AND d.fulldate <= DATE '2024-02-29' GROUP BY 1 ORDER BY 1")

@@ -165,3 +165,21 @@ LINK_CLICKS_SQL = WITH_CURRENT + f"SELECT count(*) AS value FROM c WHERE {_LNK}"
 LINK_CLICK_TRENDS_SQL = WITH_CURRENT + (
     f"SELECT d.fulldate AS date, count(*) AS value FROM c JOIN dimdate d USING (datekey) WHERE {_LNK} GROUP BY 1 ORDER BY 1"
 )
+
+
+def links_click_trends_by_type(spark, source, start_date=overview.DEFAULT_START,
+                               end_date=overview.DEFAULT_END) -> DataFrame:
+    """Daily clicks over a required window, one series per link type."""
+    return links_click_trends(spark, source, start_date, end_date, breakdown_by_link_type=True)
+
+
+def links_performance_dated(spark, source, link_type=None, start_date=overview.DEFAULT_START,
+                            end_date=overview.DEFAULT_END, page=1, size=20) -> DataFrame:
+    """The link leaderboard over one date window, all link types."""
+    return links_performance(spark, source, link_type, start_date, end_date, page, size)
+
+
+LINKS_CLICK_TRENDS_BY_TYPE_SQL = overview.OVERVIEW_CLICK_TRENDS_BY_TYPE_SQL
+LINKS_PERFORMANCE_DATED_SQL = WITH_CURRENT + _LINK_ROWS.format(
+    where="WHERE c.datekey IN (SELECT datekey FROM dimdate WHERE fulldate BETWEEN DATE '2024-02-01' AND DATE '2024-03-31')"
+) + " ORDER BY total_clicks DESC, linkkey LIMIT 20"

@@ -116,3 +116,19 @@ PAGE_CONVERSION_FUNNEL_SQL = WITH_CURRENT + _PAGE_ROWS + (
     "SELECT pagekey, visits, clicks, atc_clicks, total_link_value, "
     "coalesce(100.0 * clicks::DOUBLE / nullif(visits, 0), 0.0) AS ctr, "
     "coalesce(100.0 * atc_clicks::DOUBLE / nullif(clicks, 0), 0.0) AS conversion_rate FROM r ORDER BY pagekey")
+
+
+def pages_performance_dated(spark, source, start_date="2024-02-01", end_date="2024-03-31", page=1,
+                            size=100) -> DataFrame:
+    """Every page ranked by visits over one date window, each fact windowed on its own."""
+    return pages_performance(spark, source, start_date, end_date, page, size)
+
+
+_IN_W = "datekey IN (SELECT datekey FROM dimdate WHERE fulldate BETWEEN DATE '2024-02-01' AND DATE '2024-03-31')"
+PAGES_PERFORMANCE_DATED_SQL = WITH_CURRENT + f""", vv AS (SELECT pagekey, count(*) AS visits,
+  avg(time_on_page) AS avg_time_on_page FROM v WHERE {_IN_W} GROUP BY 1),
+cc AS (SELECT pagekey, count(*) AS clicks FROM c WHERE {_IN_W} GROUP BY 1)
+SELECT p.pagekey, p.page_url, p.page_title, coalesce(vv.visits, 0) AS visits, coalesce(cc.clicks, 0) AS clicks,
+  coalesce(100.0 * coalesce(cc.clicks, 0)::DOUBLE / nullif(coalesce(vv.visits, 0), 0), 0.0) AS ctr, vv.avg_time_on_page
+FROM dimpage p LEFT JOIN vv USING (pagekey) LEFT JOIN cc USING (pagekey)
+ORDER BY visits DESC, pagekey LIMIT 100"""

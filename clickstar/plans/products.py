@@ -128,3 +128,11 @@ RETAILER_CLICK_TRENDS_SQL = WITH_CURRENT + (
     f"SELECT d.fulldate AS date, count(*) AS value FROM c JOIN dimdate d USING (datekey) WHERE {_RET} GROUP BY 1 ORDER BY 1")
 RETAILER_PRODUCT_PERFORMANCE_SQL = WITH_CURRENT + _BOARD.format(
     key="productkey", labels="product_name, product_id", dim="dimproduct", where=f"WHERE c.{_RET}")
+
+
+def products_performance_page2(spark, source, start_date=None, end_date=None, size=20) -> DataFrame:
+    """The second page of the product leaderboard."""
+    return products_performance(spark, source, start_date, end_date, page=2, size=size)
+
+
+PRODUCTS_PERFORMANCE_PAGE2_SQL = PRODUCTS_PERFORMANCE_SQL.replace("LIMIT 20", "LIMIT 20 OFFSET 20")
