@@ -58,7 +58,8 @@ def approx_top_links(spark, source, share: float = 0.01) -> DataFrame:
     """
     star = Star.of(spark, source)
     per_link = star.clicks.groupBy("linkkey").agg(n_rows().alias("clicks"))
-    total = per_link.agg(F.sum("clicks").alias("n"))
-    return (per_link.where(F.col("linkkey").isNotNull())
-            .join(F.broadcast(total), F.col("clicks") >= F.col("n") * F.lit(share))
+    total = per_link.agg(F.sum("clicks").alias("n")).withColumn("_one", F.lit(1))
+    return (per_link.where(F.col("linkkey").isNotNull()).withColumn("_one", F.lit(1))
+            .join(F.broadcast(total), "_one")
+            .where(F.col("clicks") >= F.col("n") * F.lit(share))
             .select("linkkey", "clicks").orderBy(F.col("clicks").desc(), "linkkey"))

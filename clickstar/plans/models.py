@@ -85,12 +85,14 @@ def daily_clicks_forecast(spark, source, horizon_days: int = 28, history_weeks:
     per_day = (per_key.join(days, "datekey").join(star.dimcampaign.select("campaignkey", "campaign_natural_key"),
                                                   "campaignkey")
                .groupBy("campaign_natural_key", "fulldate").agg(F.sum("n").alias("n")))
+    # One row holding the forecast origin, joined to every campaign on a constant key.
     last = per_day.agg(F.max("fulldate").alias("as_of")) if as_of is None else \
         spark.range(1).select(F.lit(dt.date.fromisoformat(str(as_of))).alias("as_of"))
+    last = F.broadcast(last.withColumn("_one", F.lit(1)))
     span = history_weeks * 7
     # Every (campaign, day) of the history window, zeros where there were no clicks.
-    keys = per_day.select("campaign_natural_key").distinct()
-    grid = (keys.join(F.broadcast(last), how="inner")
+    keys = per_day.select("campaign_natural_key").distinct().withColumn("_one", F.lit(1))
+    grid = (keys.join(last, "_one")
             .select("campaign_natural_key", "as_of",
                     F.explode(F.sequence(F.date_sub("as_of", span - 1), F.col("as_of"))).alias("fulldate")))
     hist = grid.join(per_day, ["campaign_natural_key", "fulldate"], "left").withColumn("n", F.coalesce("n", F.lit(0)))
@@ -101,7 +103,7 @@ def daily_clicks_forecast(spark, source, horizon_days: int = 28, history_weeks:
                                F.lit(0.5)), F.lit(2.0))
     profile = hist.groupBy("campaign_natural_key", F.dayofweek("fulldate").alias("dow")).agg(
         F.avg("n").alias("weekday_mean"))
-    future = (keys.join(F.broadcast(last), how="inner")
+    future = (keys.join(last, "_one")
               .select("campaign_natural_key",
                       F.explode(F.sequence(F.date_add("as_of", 1), F.date_add("as_of", horizon_days))).alias("date")))
     return (future.withColumn("dow", F.dayofweek("date")).join(profile, ["campaign_natural_key", "dow"])
