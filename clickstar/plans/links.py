@@ -10,7 +10,7 @@ from clickstar.operators.aggregate import count_kpi, daily, member_totals
 from clickstar.operators.nesting import positioned
 from clickstar.operators.paging import check_page, paginate, ranked
 from clickstar.operators.ranking import dense_positions
-from clickstar.operators.scope import calendar, calendared, date_window, for_entity, given
+from clickstar.operators.scope import calendar, date_window, for_entity, given
 from clickstar.plans import overview
 from clickstar.plans.oracle_sql import WITH_CURRENT
 from clickstar.star import Star

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickstar.functions.measures import date_of_key, n_rows
-from clickstar.operators.scope import calendar
 from clickstar.star import Star
 
 # Click attributes the propensity model may learn from.

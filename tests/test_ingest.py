@@ -115,3 +115,24 @@ def test_stream_load_volume(spark, scratch):
     assert rows[("factlinkclicks", "2024-02-01T00:00:00")] == (8, 7)
     assert rows[("factlinkclicks", "2024-01-15T00:00:00")] == (1, 1)
     assert rows[("factpagevisits", "2024-02-01T00:00:00")] == (4, 4)
+
+
+def test_reports_over_ingested_tables_match_raw(spark, data_dir, scratch):
+    from clickstar.plans import campaigns, links, pages
+    from tests.oracle import rows
+
+    folder = os.path.join(data_dir, "odd")
+    raw = Star.of(spark, folder)
+    clicks = ingest.ingest_link_clicks(spark, folder, os.path.join(scratch, "factlinkclicks.parquet"))
+    visits = ingest.ingest_page_visits(spark, folder, os.path.join(scratch, "factpagevisits.parquet"))
+    frames = {n: raw.table(n) for n in ("dimdate", "dimlink", "dimcampaign", "dimpage", "dimproduct", "dimretailer",
+                                        "dimlocation", "dimdevice")}
+    frames.update(factlinkclicks=clicks, factpagevisits=visits)
+    current = Star.from_frames(spark, frames, current=True)
+    w = dict(start_date="2024-02-01", end_date="2024-03-31")
+    for fn, kw in ((links.links_performance, w), (campaigns.campaign_scorecard, w), (pages.pages_performance, {}),
+                   (campaigns.campaign_utm_matrix, {})):
+        # Means of doubles depend on summation order, so values are compared rounded.
+        assert rows(fn(spark, current, **kw).collect()) == rows(fn(spark, raw, **kw).collect())
+    plan = links.links_total_clicks(spark, current, link_type=None, **w)._jdf.queryExecution().optimizedPlan()
+    assert "max_by" not in plan.toString()

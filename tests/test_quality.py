@@ -2,8 +2,6 @@
 
 import os
 
-from pyspark.sql import functions as F
-
 from clickstar.plans import quality
 from clickstar.star import Star
 from tests.edge_star import edge_star
