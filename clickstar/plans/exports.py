@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -154,18 +155,28 @@ def dashboard_reports(spark, source, start_date=overview.DEFAULT_START, end_date
 
 
 def dashboard_refresh(spark, source, output: str | None = None, start_date=overview.DEFAULT_START,
-                      end_date=overview.DEFAULT_END, **entities) -> DataFrame:
+                      end_date=overview.DEFAULT_END, parallel_jobs: int = 4, **entities) -> DataFrame:
     """Recompute every dashboard report and write each as JSON under ``output``.
 
-    Returns one row per written document: ``(report, path, rows)``, the row
-    count read back from the written files.
+    The reports share one materialized copy of the current facts and are
+    written as independent Spark jobs submitted ``parallel_jobs`` at a time, so
+    small reports do not wait on each other. Returns one row per written
+    document: ``(report, path, rows)``, the row count read back from the files.
     """
     base = output or scratch_path(spark, "dashboard")
-    counts = None
-    for name, report in dashboard_reports(spark, source, start_date, end_date, **entities).items():
+    reports = dashboard_reports(spark, source, start_date, end_date, **entities)
+
+    def write(item):
+        name, report = item
         path = os.path.join(base, name)
         write_json(report, path)
-        one = spark.read.schema(report.schema).json(path).agg(n_rows().alias("rows")).select(
+        return name, path, report.schema
+
+    with ThreadPoolExecutor(max_workers=max(1, int(parallel_jobs))) as pool:
+        written = list(pool.map(write, reports.items()))
+    counts = None
+    for name, path, schema in written:
+        one = spark.read.schema(schema).json(path).agg(n_rows().alias("rows")).select(
             F.lit(name).alias("report"), F.lit(path).alias("path"), "rows")
         counts = one if counts is None else counts.unionByName(one)
     return counts.orderBy("report")

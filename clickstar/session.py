@@ -31,3 +31,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint folder for one run of ``name``."""
     return os.path.join(checkpoint_dir(spark), "clickstar", f"{name}-{uuid.uuid4().hex}")
+
+
+def write_shared(df, spark: SparkSession, name: str):
+    """Write ``df`` as a Parquet table in a new folder under the checkpoint folder and read it back.
+
+    This cuts the lineage the way a checkpoint does, but the copy is columnar:
+    later queries read only the columns they use, and the write goes through
+    Spark's commit protocol, so a lost executor only reruns its tasks.
+    """
+    path = scratch_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

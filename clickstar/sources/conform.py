@@ -16,7 +16,10 @@ def conform(df: DataFrame, schema: T.StructType, name: str = "table") -> DataFra
     Integer keys stored narrower than declared are widened; nothing else is cast,
     so a feed that changed a column's meaning is rejected instead of coerced.
     """
-    have = {f.name: f.dataType for f in df.schema.fields}
+    current = df.schema
+    if [(f.name, f.dataType) for f in current.fields] == [(f.name, f.dataType) for f in schema.fields]:
+        return df
+    have = {f.name: f.dataType for f in current.fields}
     cols = []
     for field in schema.fields:
         if field.name not in have:

@@ -76,17 +76,19 @@ class Star:
         return latest_per_key(df, FACT_KEY[name], LOAD_TIME)
 
     def materialized(self) -> "Star":
-        """A star whose current facts are computed once and checkpointed to the shared checkpoint folder.
+        """A star whose current facts are computed once and written to the shared checkpoint folder.
 
         Use it when many reports run over the same star: the latest-delivery
-        reduction then runs once instead of once per report.
+        reduction then runs once instead of once per report. A star that is
+        already current is returned as is.
         """
-        from clickstar.session import checkpoint_dir
+        if self._current:
+            return self
+        from clickstar.session import write_shared
 
-        checkpoint_dir(self.spark)
         frames = {name: self.table(name) for name in SCHEMAS if name not in FACT_KEY}
         for name in FACT_KEY:
-            frames[name] = self.current(name).checkpoint(eager=True)
+            frames[name] = write_shared(self.current(name), self.spark, f"current_{name}")
         return Star.from_frames(self.spark, frames, current=True)
 
     @property
