@@ -10,6 +10,7 @@ and date windows prune whole partitions.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,6 +58,24 @@ def ingest_page_visits(spark, source, output: str | None = None) -> DataFrame:
     return _ingest(spark, source, VISITS, output)
 
 
+def build_current_star(spark, source, output: str) -> Star:
+    """Write a serving copy of the star into the new folder ``output`` and return it.
+
+    Facts become current tables partitioned by day key; dimensions are copied
+    as they are. Reports over the returned star skip the latest-delivery
+    reduction, and their calendar windows prune day partitions at the scan.
+    """
+    star = Star.of(spark, source)
+    for fact in (CLICKS, VISITS):
+        write_current(current_rows(star.table(fact), fact), os.path.join(output, f"{fact}.parquet"))
+    for name in SCHEMAS:
+        if name not in (CLICKS, VISITS):
+            star.table(name).write.mode("errorifexists").parquet(os.path.join(output, f"{name}.parquet"))
+    return Star(spark, lambda name: read_current(spark, os.path.join(output, f"{name}.parquet"), name)
+                if name in (CLICKS, VISITS) else spark.read.parquet(os.path.join(output, f"{name}.parquet")),
+                current=True)
+
+
 DEFAULT_CUTOFF = "2024-04-01 00:00:00"
 
 

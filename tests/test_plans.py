@@ -73,3 +73,15 @@ def test_repartitioned_input_changes_nothing(spark, data_dir):
     other = Star.from_frames(spark, frames)
     for fn in (campaigns.campaign_scorecard, audience.audience_country, pages.page_conversion_funnel):
         assert sorted(map(tuple, fn(spark, star).collect())) == sorted(map(tuple, fn(spark, other).collect()))
+
+
+def test_serving_star_prunes_day_partitions(spark, data_dir, scratch):
+    from clickstar.plans import ingest
+
+    folder = os.path.join(data_dir, "sf0.01")
+    serving = ingest.build_current_star(spark, folder, os.path.join(scratch, "serving"))
+    df = overview.overview_total_atc_clicks(spark, serving)
+    assert df.first()[0] == overview.overview_total_atc_clicks(spark, folder).first()[0]
+    plan = _plan(df)
+    assert "dynamicpruningexpression(datekey" in plan and "max_by" not in plan
+    assert links.links_performance(spark, serving).collect() == links.links_performance(spark, folder).collect()
