@@ -1,4 +1,4 @@
-"""Building blocks of the reference SQL that the tests run on DuckDB.
+"""Building blocks of the SQL that states what each report returns, run by the tests on DuckDB.
 
 Each report module states, next to its code, plain join-then-group SQL for
 what it returns with its default arguments. These fragments give the current
