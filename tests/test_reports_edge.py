@@ -150,3 +150,14 @@ def test_products_and_retailers(spark, star):
     assert value(products.retailer_atc_clicks(spark, star, "Acme")) == 3
     rows = pairs(products.retailer_product_performance(spark, star, "Acme"))
     assert [(r[2], r[3], r[4], r[6]) for r in rows] == [("SKU1", 2, 1, 12.5), ("SKU2", 1, 1, 5.25)]
+
+
+def test_reports_over_catalog_tables(spark):
+    from clickstar.star import Star
+    from tests.edge_star import edge_frames
+
+    for name, df in edge_frames(spark).items():
+        df.createOrReplaceTempView(name)
+    star = Star.from_catalog(spark)
+    assert value(campaigns.campaign_total_clicks(spark, star, "C1")) == 5
+    assert pairs(overview.overview_link_type_performance(spark, star)) == [("qr", 3), ("shoppable", 3), (None, 1)]
