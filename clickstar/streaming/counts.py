@@ -15,19 +15,80 @@ DELTA_SCHEMA = "linkkey long, datekey int, clicks long, atc_clicks long"
 VERSION_COLUMNS = ["clickfactkey", "linkkey", "datekey", "is_atc_click", "loaded_at"]
 
 
+BASE_PREFIX = "base-upto-"
+
+
+def _bases(spark: SparkSession, versions: str) -> list[int]:
+    """Batch ids up to which complete compacted bases of the versions log exist."""
+    from clickstar.streaming.ingest import _fs, committed
+
+    fs, p = _fs(spark, os.path.dirname(versions.rstrip("/")) or ".")
+    if not fs.exists(p):
+        return []
+    prefix = os.path.basename(versions.rstrip("/")) + "-" + BASE_PREFIX
+    found = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if name.startswith(prefix) and committed(spark, status.getPath().toString()):
+            found.append(int(name[len(prefix):]))
+    return sorted(found)
+
+
+def _base_path(versions: str, upto: int) -> str:
+    return versions.rstrip("/") + f"-{BASE_PREFIX}{upto}"
+
+
+def _versions_before(spark: SparkSession, versions: str, batch_id: int) -> DataFrame | None:
+    """Every applied version from batches before ``batch_id``: the newest usable base plus later batches."""
+    parts = []
+    upto = max([b for b in _bases(spark, versions) if b < batch_id], default=None)
+    if upto is not None:
+        parts.append(spark.read.parquet(_base_path(versions, upto)).select(*VERSION_COLUMNS))
+    if _has_batches(spark, versions):
+        later = spark.read.parquet(versions).where(F.col("batch") < F.lit(batch_id))
+        if upto is not None:
+            later = later.where(F.col("batch") > F.lit(upto))
+        parts.append(later.select(*VERSION_COLUMNS))
+    if not parts:
+        return None
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+
 def _applied_before(spark: SparkSession, versions: str, batch_id: int, keys: DataFrame) -> DataFrame:
     """The latest applied version of each of ``keys`` from batches before ``batch_id``.
 
-    The versions table is scanned once, filtered by a semi-join on the batch's
-    keys (a broadcast when the batch is small), and only the matches are
-    reduced, so the table itself is never shuffled.
+    The versions are scanned once, filtered by a semi-join on the batch's keys
+    (a broadcast when the batch is small), and only the matches are reduced,
+    so the log itself is never shuffled.
     """
-    if not _has_batches(spark, versions):
+    seen = _versions_before(spark, versions, batch_id)
+    if seen is None:
         return None
-    seen = spark.read.parquet(versions).where(F.col("batch") < F.lit(batch_id)).select(*VERSION_COLUMNS)
     return latest_per_key(seen.join(keys, "clickfactkey", "left_semi"), "clickfactkey")
 
 
+def compact_versions(spark: SparkSession, table: str, upto: int) -> str:
+    """Write the latest applied version per click over batches up to ``upto`` as a base snapshot.
+
+    Later lookups read the newest base below their batch plus the batches after
+    it, so the per-batch scan stays proportional to the clicks, not to the
+    number of batches. Bases are written once into new folders; older batch
+    folders are left in place.
+    """
+    versions = os.path.join(table, "versions")
+    seen = _versions_before(spark, versions, upto + 1)
+    path = _base_path(versions, upto)
+    if seen is not None and not _committed_folder(spark, path):
+        latest_per_key(seen, "clickfactkey").write.mode("overwrite").parquet(path)
+    return path
+
+
+def _committed_folder(spark: SparkSession, path: str) -> bool:
+    from clickstar.streaming.ingest import committed
+
+    return committed(spark, path)
+
+
 def _has_batches(spark: SparkSession, folder: str) -> bool:
     from clickstar.streaming.ingest import _fs
 

@@ -136,3 +136,22 @@ def test_reports_over_ingested_tables_match_raw(spark, data_dir, scratch):
         assert rows(fn(spark, current, **kw).collect()) == rows(fn(spark, raw, **kw).collect())
     plan = links.links_total_clicks(spark, current, link_type=None, **w)._jdf.queryExecution().optimizedPlan()
     assert "max_by" not in plan.toString()
+
+
+def test_compacted_versions_give_the_same_counts(spark, scratch):
+    frames = edge_frames(spark)
+    clicks = frames["factlinkclicks"]
+    deliveries = os.path.join(scratch, "deliveries")
+    table, ckpt = os.path.join(scratch, "table"), os.path.join(scratch, "ckpt")
+    early = clicks.where(F.col("loaded_at") < F.lit("2024-01-20").cast("timestamp"))
+    late = clicks.where(F.col("loaded_at") >= F.lit("2024-01-20").cast("timestamp"))
+    early.coalesce(1).write.parquet(os.path.join(deliveries, "a"))
+    stream_counts.stream_daily_link_clicks(spark, os.path.join(deliveries, "*"), table, ckpt)
+    base = stream_counts.compact_versions(spark, table, 0)
+    assert os.path.isdir(base)
+    late.coalesce(1).write.parquet(os.path.join(deliveries, "b"))
+    got = stream_counts.stream_daily_link_clicks(spark, os.path.join(deliveries, "*"), table, ckpt)
+    final = latest_per_key(clicks, "clickfactkey")
+    want = final.groupBy("linkkey", "datekey").agg(F.count(F.lit(1)).alias("clicks"),
+                                                   F.count_if(F.col("is_atc_click").eqNullSafe(True)).alias("atc"))
+    assert _rows(got) == _rows(want)
