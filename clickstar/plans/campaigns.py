@@ -14,38 +14,39 @@ from clickstar.operators.aggregate import atc_kpi, count_kpi, daily, member_tota
 from clickstar.operators.paging import paginate, ranked
 from clickstar.operators.scope import calendar, calendared, date_window, for_entity
 from clickstar.plans.oracle_sql import WITH_CURRENT
-from clickstar.schema import UTM_TAGS
+from clickstar.schema import CLICKS, UTM_TAGS, VISITS
 from clickstar.star import Star
 
 DEFAULT_CAMPAIGN = "cmp-00-0001"
 
 
-def _scoped(star: Star, fact: DataFrame, campaign, start_date, end_date) -> DataFrame:
-    return date_window(for_entity(fact, star.dimcampaign, "campaign", campaign), star.dimdate, start_date, end_date)
+def _scoped(star: Star, fact: str, campaign, start_date, end_date) -> DataFrame:
+    return star.scoped(fact, lambda f: date_window(for_entity(f, star.dimcampaign, "campaign", campaign),
+                                                   star.dimdate, start_date, end_date))
 
 
 def campaign_total_clicks(spark, source, campaign=DEFAULT_CAMPAIGN, start_date=None, end_date=None) -> DataFrame:
     """The campaign's clicks, optionally in a date window."""
     star = Star.of(spark, source)
-    return count_kpi(_scoped(star, star.clicks, campaign, start_date, end_date))
+    return count_kpi(_scoped(star, CLICKS, campaign, start_date, end_date))
 
 
 def campaign_total_atc_clicks(spark, source, campaign=DEFAULT_CAMPAIGN, start_date=None, end_date=None) -> DataFrame:
     """The campaign's add-to-cart clicks."""
     star = Star.of(spark, source)
-    return atc_kpi(_scoped(star, star.clicks, campaign, start_date, end_date))
+    return atc_kpi(_scoped(star, CLICKS, campaign, start_date, end_date))
 
 
 def campaign_total_page_visits(spark, source, campaign=DEFAULT_CAMPAIGN, start_date=None, end_date=None) -> DataFrame:
     """The page visits the campaign brought."""
     star = Star.of(spark, source)
-    return count_kpi(_scoped(star, star.visits, campaign, start_date, end_date))
+    return count_kpi(_scoped(star, VISITS, campaign, start_date, end_date))
 
 
 def campaign_total_link_value(spark, source, campaign=DEFAULT_CAMPAIGN, start_date=None, end_date=None) -> DataFrame:
     """Exact total click value of the campaign, as DOUBLE."""
     star = Star.of(spark, source)
-    return value_kpi(_scoped(star, star.clicks, campaign, start_date, end_date))
+    return value_kpi(_scoped(star, CLICKS, campaign, start_date, end_date))
 
 
 def campaign_page_ctr(spark, source, campaign=DEFAULT_CAMPAIGN, start_date=None, end_date=None) -> DataFrame:
@@ -55,13 +56,13 @@ def campaign_page_ctr(spark, source, campaign=DEFAULT_CAMPAIGN, start_date=None,
     def scope(fact):
         return calendared(for_entity(fact, star.dimcampaign, "campaign", campaign), star.dimdate, start_date, end_date)
 
-    return rate_kpi(scope(star.clicks), scope(star.visits))
+    return rate_kpi(star.scoped(CLICKS, scope), star.scoped(VISITS, scope))
 
 
 def campaign_click_trends(spark, source, campaign=DEFAULT_CAMPAIGN, start_date=None, end_date=None) -> DataFrame:
     """The campaign's daily clicks; either date bound may be given alone."""
     star = Star.of(spark, source)
-    clicks = for_entity(star.clicks, star.dimcampaign, "campaign", campaign)
+    clicks = star.scoped(CLICKS, lambda f: for_entity(f, star.dimcampaign, "campaign", campaign))
     return daily(clicks, calendar(star.dimdate, start_date, end_date))
 
 
@@ -69,7 +70,7 @@ def campaign_link_performance(spark, source, campaign=DEFAULT_CAMPAIGN, start_da
                               page=1, size=20) -> DataFrame:
     """One page of the campaign's links ranked by clicks, with ATC clicks and value."""
     star = Star.of(spark, source)
-    totals = member_totals(_scoped(star, star.clicks, campaign, start_date, end_date), "linkkey")
+    totals = member_totals(_scoped(star, CLICKS, campaign, start_date, end_date), "linkkey")
     rows = totals.join(star.dimlink, "linkkey").select(
         "linkkey", "link_name", "short_link_url", F.col("link_type_name").alias("link_type"),
         F.col("clicks").alias("total_clicks"), "atc_clicks", as_money("value_sum").alias("total_link_value"))
@@ -88,7 +89,7 @@ def campaign_utm_performance(spark, source, campaign=DEFAULT_CAMPAIGN, utm_param
     """The campaign's clicks per value of one UTM tag, NULL and ``''`` dropped, largest first."""
     col = utm_column(utm_parameter)
     star = Star.of(spark, source)
-    clicks = _scoped(star, star.clicks, campaign, start_date, end_date)
+    clicks = _scoped(star, CLICKS, campaign, start_date, end_date)
     return (clicks.where(F.col(col) != F.lit(""))
             .groupBy(col).agg(n_rows().alias("value"))
             .select(F.col(col).alias("category"), "value")
@@ -117,8 +118,8 @@ def campaign_scorecard(spark, source, start_date=None, end_date=None) -> DataFra
     star = Star.of(spark, source)
     windowed = start_date is not None and end_date is not None
     days = calendar(star.dimdate, start_date, end_date) if windowed else star.dimdate
-    clicks = date_window(star.clicks, star.dimdate, start_date, end_date)
-    visits = date_window(star.visits, star.dimdate, start_date, end_date)
+    clicks = star.scoped(CLICKS, lambda f: date_window(f, star.dimdate, start_date, end_date))
+    visits = star.scoped(VISITS, lambda f: date_window(f, star.dimdate, start_date, end_date))
     c = _per_campaign_day(clicks, days, [n_rows().alias("n"), atc_clicks().alias("atc"), F.sum("click_value").alias("val")])
     v = _per_campaign_day(visits, days, [n_rows().alias("n")])
     c_tot = c.groupBy("campaignkey").agg(
@@ -142,7 +143,8 @@ def campaign_scorecard(spark, source, start_date=None, end_date=None) -> DataFra
 def campaign_daily_clicks(spark, source, start_date=None, end_date=None) -> DataFrame:
     """Daily clicks of every campaign natural key on calendar days; versions are summed."""
     star = Star.of(spark, source)
-    per = star.clicks.groupBy("campaignkey", "datekey").agg(n_rows().alias("n"))
+    clicks = star.scoped(CLICKS, lambda f: calendared(f, star.dimdate, start_date, end_date, both=False))
+    per = clicks.groupBy("campaignkey", "datekey").agg(n_rows().alias("n"))
     days = calendar(star.dimdate, start_date, end_date).select("datekey", "fulldate")
     return (per.join(days, "datekey").join(star.dimcampaign.select("campaignkey", "campaign_natural_key"), "campaignkey")
             .groupBy("campaign_natural_key", "fulldate").agg(F.sum("n").alias("value"))
@@ -158,7 +160,7 @@ def campaign_utm_matrix(spark, source, start_date=None, end_date=None) -> DataFr
     join to campaign names.
     """
     star = Star.of(spark, source)
-    clicks = date_window(star.clicks, star.dimdate, start_date, end_date)
+    clicks = star.scoped(CLICKS, lambda f: date_window(f, star.dimdate, start_date, end_date))
     pairs = F.explode(F.array(*[F.struct(F.lit(tag).alias("tag"), F.col(col).alias("tag_value"))
                                 for tag, col in UTM_TAGS.items()])).alias("p")
     stacked = clicks.select("campaignkey", pairs).select("campaignkey", "p.tag", "p.tag_value")

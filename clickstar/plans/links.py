@@ -24,9 +24,13 @@ def _links_of_type(star: Star, link_type) -> DataFrame:
     return links.where(F.col("link_type_name") == F.lit(link_type)) if given(link_type) else links
 
 
+def _windowed(star: Star, start_date, end_date) -> DataFrame:
+    return star.scoped("factlinkclicks", lambda f: date_window(f, star.dimdate, start_date, end_date))
+
+
 def _scoped_totals(star: Star, link_type, start_date, end_date) -> DataFrame:
     """Per-link click totals in scope; the link-type filter joins the per-link rows, not every click."""
-    totals = member_totals(date_window(star.clicks, star.dimdate, start_date, end_date), "linkkey")
+    totals = member_totals(_windowed(star, start_date, end_date), "linkkey")
     if given(link_type):
         totals = totals.join(_links_of_type(star, link_type).select("linkkey"), "linkkey", "left_semi")
     return totals
@@ -34,7 +38,7 @@ def _scoped_totals(star: Star, link_type, start_date, end_date) -> DataFrame:
 
 def _scoped_sum(star: Star, link_type, start_date, end_date, measure: str) -> DataFrame:
     if not given(link_type):
-        clicks = date_window(star.clicks, star.dimdate, start_date, end_date)
+        clicks = _windowed(star, start_date, end_date)
         return clicks.agg((n_rows() if measure == "clicks" else atc_clicks()).alias("value"))
     totals = _scoped_totals(star, link_type, start_date, end_date)
     return totals.agg(F.coalesce(F.sum(measure), F.lit(0)).cast("bigint").alias("value"))
@@ -57,7 +61,7 @@ def links_conversion_rate(spark, source, link_type=DEFAULT_LINK_TYPE, start_date
         base = _scoped_totals(star, link_type, start_date, end_date)
         n, atc = F.sum("clicks"), F.sum("atc_clicks")
     else:
-        base = date_window(star.clicks, star.dimdate, start_date, end_date)
+        base = _windowed(star, start_date, end_date)
         n, atc = n_rows(), atc_clicks()
     return base.agg(percent(atc, n).alias("value"))
 
@@ -72,7 +76,7 @@ def links_click_trends(spark, source, start_date=overview.DEFAULT_START, end_dat
 
 def _link_rows(star: Star, link_type, start_date, end_date) -> DataFrame:
     """Every link with clicks in scope and a dimension row, with its measures."""
-    totals = member_totals(date_window(star.clicks, star.dimdate, start_date, end_date), "linkkey")
+    totals = member_totals(_windowed(star, start_date, end_date), "linkkey")
     return totals.join(_links_of_type(star, link_type), "linkkey").select(
         "linkkey", "link_name", "short_link_url", F.col("link_type_name").alias("link_type"),
         F.col("clicks").alias("total_clicks"), "atc_clicks", as_money("value_sum").alias("total_link_value"),
@@ -100,7 +104,7 @@ def links_performance_envelope(spark, source, link_type=None, start_date=None, e
     items = links_performance(spark, star, link_type, start_date, end_date, page, size)
     items = positioned(items, [F.col("total_clicks").desc(), F.col("linkkey").asc_nulls_last()])
     if start_date is not None and end_date is not None:
-        active = date_window(star.clicks, star.dimdate, start_date, end_date).select("linkkey")
+        active = _windowed(star, start_date, end_date).select("linkkey")
         members = _links_of_type(star, link_type).join(active, "linkkey", "left_semi")
     else:
         members = _links_of_type(star, link_type)
@@ -124,13 +128,14 @@ def link_leaderboard_export(spark, source, link_type=None, start_date=None, end_
 def link_clicks(spark, source, link=DEFAULT_LINK, start_date=None, end_date=None) -> DataFrame:
     """Clicks of every link version with the natural key ``link``."""
     star = Star.of(spark, source)
-    return count_kpi(date_window(for_entity(star.clicks, star.dimlink, "link", link), star.dimdate, start_date, end_date))
+    return count_kpi(star.scoped("factlinkclicks", lambda f: date_window(for_entity(f, star.dimlink, "link", link),
+                                                                         star.dimdate, start_date, end_date)))
 
 
 def link_click_trends(spark, source, link=DEFAULT_LINK, start_date=None, end_date=None) -> DataFrame:
     """Daily clicks of one link natural key on calendar days."""
     star = Star.of(spark, source)
-    clicks = for_entity(star.clicks, star.dimlink, "link", link)
+    clicks = star.scoped("factlinkclicks", lambda f: for_entity(f, star.dimlink, "link", link))
     both = start_date is not None and end_date is not None
     return daily(clicks, calendar(star.dimdate, start_date if both else None, end_date if both else None))
 

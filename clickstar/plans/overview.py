@@ -15,7 +15,7 @@ from clickstar.operators.aggregate import atc_kpi, breakdown, count_kpi, daily,
 from clickstar.operators.nesting import flatten_series
 from clickstar.operators.scope import calendar, date_window, datekey_range, require_window
 from clickstar.plans.oracle_sql import WITH_CURRENT
-from clickstar.schema import GEO_LEVELS
+from clickstar.schema import CLICKS, GEO_LEVELS, VISITS
 from clickstar.star import Star
 
 DEFAULT_START = "2024-02-01"
@@ -25,44 +25,45 @@ DEFAULT_END = "2024-03-31"
 def overview_total_clicks(spark, source, start_date=DEFAULT_START, end_date=DEFAULT_END) -> DataFrame:
     """Clicks whose integer day key lies in the range, compared directly (no calendar lookup)."""
     start, end = require_window(start_date, end_date)
-    return count_kpi(datekey_range(Star.of(spark, source).clicks, start, end))
+    return count_kpi(Star.of(spark, source).scoped(CLICKS, lambda f: datekey_range(f, start, end)))
 
 
-def _window(star: Star, fact: DataFrame, start_date, end_date) -> DataFrame:
+def _window(star: Star, fact: str, start_date, end_date) -> DataFrame:
     start, end = require_window(start_date, end_date)
-    return date_window(fact, star.dimdate, start, end)
+    return star.scoped(fact, lambda f: date_window(f, star.dimdate, start, end))
 
 
 def overview_total_atc_clicks(spark, source, start_date=DEFAULT_START, end_date=DEFAULT_END) -> DataFrame:
     """Add-to-cart clicks on calendar days of the window."""
     star = Star.of(spark, source)
-    return atc_kpi(_window(star, star.clicks, start_date, end_date))
+    return atc_kpi(_window(star, CLICKS, start_date, end_date))
 
 
 def overview_total_page_visits(spark, source, start_date=DEFAULT_START, end_date=DEFAULT_END) -> DataFrame:
     """Page visits on calendar days of the window, whatever their page or campaign."""
     star = Star.of(spark, source)
-    return count_kpi(_window(star, star.visits, start_date, end_date))
+    return count_kpi(_window(star, VISITS, start_date, end_date))
 
 
 def overview_page_ctr(spark, source, start_date=DEFAULT_START, end_date=DEFAULT_END) -> DataFrame:
     """Click-through rate: 100 x clicks / visits in the window, each fact windowed on its own."""
     star = Star.of(spark, source)
-    return rate_kpi(_window(star, star.clicks, start_date, end_date),
-                    _window(star, star.visits, start_date, end_date))
+    return rate_kpi(_window(star, CLICKS, start_date, end_date),
+                    _window(star, VISITS, start_date, end_date))
 
 
 def overview_total_link_value(spark, source, start_date=DEFAULT_START, end_date=DEFAULT_END) -> DataFrame:
     """Exact total click value in the window, as DOUBLE."""
     star = Star.of(spark, source)
-    return value_kpi(_window(star, star.clicks, start_date, end_date))
+    return value_kpi(_window(star, CLICKS, start_date, end_date))
 
 
 def overview_click_trends(spark, source, start_date=DEFAULT_START, end_date=DEFAULT_END) -> DataFrame:
     """Daily clicks in the window as one series named ``Overall``."""
     start, end = require_window(start_date, end_date)
     star = Star.of(spark, source)
-    days = daily(star.clicks, calendar(star.dimdate, start, end))
+    clicks = star.scoped(CLICKS, lambda f: date_window(f, star.dimdate, start, end))
+    days = daily(clicks, calendar(star.dimdate, start, end))
     return days.select(F.lit("Overall").alias("name"), "date", "value").orderBy("date")
 
 
@@ -70,7 +71,8 @@ def overview_click_trends_by_type(spark, source, start_date=DEFAULT_START, end_d
     """Daily clicks in the window, one series per link type as stored (NULL is its own series)."""
     start, end = require_window(start_date, end_date)
     star = Star.of(spark, source)
-    per_link_day = star.clicks.groupBy("linkkey", "datekey").agg(n_rows().alias("n"))
+    clicks = star.scoped(CLICKS, lambda f: date_window(f, star.dimdate, start, end))
+    per_link_day = clicks.groupBy("linkkey", "datekey").agg(n_rows().alias("n"))
     days = calendar(star.dimdate, start, end).select("datekey", "fulldate")
     return (
         per_link_day.join(days, "datekey")
@@ -90,7 +92,7 @@ def overview_click_trends_nested(spark, source, start_date=DEFAULT_START, end_da
 def overview_link_type_performance(spark, source, start_date=None, end_date=None) -> DataFrame:
     """Clicks per link type as stored, NULL and ``''`` included, largest first."""
     star = Star.of(spark, source)
-    clicks = date_window(star.clicks, star.dimdate, start_date, end_date)
+    clicks = star.scoped(CLICKS, lambda f: date_window(f, star.dimdate, start_date, end_date))
     return breakdown(clicks, star.dimlink, "linkkey", "link_type_name", drop_null=False)
 
 
@@ -99,7 +101,7 @@ def overview_geo_hotspots(spark, source, start_date=None, end_date=None, geo_lev
     if geo_level not in GEO_LEVELS:
         raise ValueError(f"geo_level must be one of {sorted(GEO_LEVELS)}")
     star = Star.of(spark, source)
-    clicks = date_window(star.clicks, star.dimdate, start_date, end_date)
+    clicks = star.scoped(CLICKS, lambda f: date_window(f, star.dimdate, start_date, end_date))
     return breakdown(clicks, star.dimlocation, "locationkey", GEO_LEVELS[geo_level], drop_empty=True)
 
 

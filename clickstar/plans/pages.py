@@ -23,16 +23,22 @@ def _page(star: Star, fact: DataFrame, page_id) -> DataFrame:
     return for_entity(fact, star.dimpage, "page", page_id)
 
 
+def _scoped(star: Star, fact: str, scope) -> DataFrame:
+    return star.scoped(fact, scope)
+
+
 def page_visits(spark, source, page_id=DEFAULT_PAGE, start_date=None, end_date=None) -> DataFrame:
     """Visits of every page version with the natural key ``page_id``."""
     star = Star.of(spark, source)
-    return count_kpi(date_window(_page(star, star.visits, page_id), star.dimdate, start_date, end_date))
+    return count_kpi(_scoped(star, "factpagevisits",
+                             lambda f: date_window(_page(star, f, page_id), star.dimdate, start_date, end_date)))
 
 
 def page_clicks(spark, source, page_id=DEFAULT_PAGE, start_date=None, end_date=None) -> DataFrame:
     """Clicks on the page's links."""
     star = Star.of(spark, source)
-    return count_kpi(date_window(_page(star, star.clicks, page_id), star.dimdate, start_date, end_date))
+    return count_kpi(_scoped(star, "factlinkclicks",
+                             lambda f: date_window(_page(star, f, page_id), star.dimdate, start_date, end_date)))
 
 
 def page_ctr(spark, source, page_id=DEFAULT_PAGE, start_date=None, end_date=None) -> DataFrame:
@@ -42,7 +48,7 @@ def page_ctr(spark, source, page_id=DEFAULT_PAGE, start_date=None, end_date=None
     def scope(fact):
         return calendared(_page(star, fact, page_id), star.dimdate, start_date, end_date)
 
-    return rate_kpi(scope(star.clicks), scope(star.visits))
+    return rate_kpi(_scoped(star, "factlinkclicks", scope), _scoped(star, "factpagevisits", scope))
 
 
 def _both(start_date, end_date):
@@ -52,19 +58,21 @@ def _both(start_date, end_date):
 def page_visit_trends(spark, source, page_id=DEFAULT_PAGE, start_date=None, end_date=None) -> DataFrame:
     """The page's daily visits on calendar days."""
     star = Star.of(spark, source)
-    return daily(_page(star, star.visits, page_id), calendar(star.dimdate, *_both(start_date, end_date)))
+    visits = _scoped(star, "factpagevisits", lambda f: _page(star, f, page_id))
+    return daily(visits, calendar(star.dimdate, *_both(start_date, end_date)))
 
 
 def page_click_trends(spark, source, page_id=DEFAULT_PAGE, start_date=None, end_date=None) -> DataFrame:
     """The page's daily clicks on calendar days."""
     star = Star.of(spark, source)
-    return daily(_page(star, star.clicks, page_id), calendar(star.dimdate, *_both(start_date, end_date)))
+    clicks = _scoped(star, "factlinkclicks", lambda f: _page(star, f, page_id))
+    return daily(clicks, calendar(star.dimdate, *_both(start_date, end_date)))
 
 
 def _page_facts(star: Star, start_date, end_date) -> DataFrame:
     """Every dimension page with its visit and click aggregates (zeros for idle pages)."""
-    visits = date_window(star.visits, star.dimdate, start_date, end_date)
-    clicks = date_window(star.clicks, star.dimdate, start_date, end_date)
+    visits = _scoped(star, "factpagevisits", lambda f: date_window(f, star.dimdate, start_date, end_date))
+    clicks = _scoped(star, "factlinkclicks", lambda f: date_window(f, star.dimdate, start_date, end_date))
     v = visits.groupBy("pagekey").agg(n_rows().alias("visits"), F.avg("time_on_page").alias("avg_time_on_page"))
     c = clicks.groupBy("pagekey").agg(n_rows().alias("clicks"), atc_clicks().alias("atc_clicks"),
                                       F.sum("click_value").alias("value_sum"))

@@ -35,11 +35,16 @@ def _product_board(star: Star, clicks: DataFrame, page, size) -> DataFrame:
 def products_performance(spark, source, start_date=None, end_date=None, page=1, size=20) -> DataFrame:
     """One page of products ranked by clicks (ties by key), with ATC clicks, rate and value."""
     star = Star.of(spark, source)
-    return _product_board(star, date_window(star.clicks, star.dimdate, start_date, end_date), page, size)
+    return _product_board(star, _windowed(star, start_date, end_date), page, size)
+
+
+def _windowed(star: Star, start_date, end_date) -> DataFrame:
+    return star.scoped("factlinkclicks", lambda f: date_window(f, star.dimdate, start_date, end_date))
 
 
 def _product(star: Star, product, start_date, end_date) -> DataFrame:
-    return date_window(for_entity(star.clicks, star.dimproduct, "product", product), star.dimdate, start_date, end_date)
+    return star.scoped("factlinkclicks", lambda f: date_window(for_entity(f, star.dimproduct, "product", product),
+                                                               star.dimdate, start_date, end_date))
 
 
 def product_clicks(spark, source, product=DEFAULT_PRODUCT, start_date=None, end_date=None) -> DataFrame:
@@ -61,22 +66,22 @@ def _both(start_date, end_date):
 def product_click_trends(spark, source, product=DEFAULT_PRODUCT, start_date=None, end_date=None) -> DataFrame:
     """Daily clicks of the SKU on calendar days."""
     star = Star.of(spark, source)
-    clicks = for_entity(star.clicks, star.dimproduct, "product", product)
+    clicks = star.scoped("factlinkclicks", lambda f: for_entity(f, star.dimproduct, "product", product))
     return daily(clicks, calendar(star.dimdate, *_both(start_date, end_date)))
 
 
 def retailers_performance(spark, source, start_date=None, end_date=None, page=1, size=20) -> DataFrame:
     """One page of retailers ranked by clicks, one row per retailer key (equal names stay apart)."""
     star = Star.of(spark, source)
-    clicks = date_window(star.clicks, star.dimdate, start_date, end_date)
+    clicks = _windowed(star, start_date, end_date)
     rows = member_totals(clicks, "retailerkey").join(star.dimretailer, "retailerkey").select(
         "retailerkey", "retailer_name", *_measures())
     return paginate(rows, ranked("clicks", "retailerkey"), page, size)
 
 
 def _retailer(star: Star, retailer, start_date, end_date) -> DataFrame:
-    return date_window(for_entity(star.clicks, star.dimretailer, "retailer", retailer), star.dimdate,
-                       start_date, end_date)
+    return star.scoped("factlinkclicks", lambda f: date_window(for_entity(f, star.dimretailer, "retailer", retailer),
+                                                               star.dimdate, start_date, end_date))
 
 
 def retailer_clicks(spark, source, retailer=DEFAULT_RETAILER, start_date=None, end_date=None) -> DataFrame:
@@ -94,7 +99,7 @@ def retailer_atc_clicks(spark, source, retailer=DEFAULT_RETAILER, start_date=Non
 def retailer_click_trends(spark, source, retailer=DEFAULT_RETAILER, start_date=None, end_date=None) -> DataFrame:
     """Daily clicks of all retailers bearing the name, on calendar days."""
     star = Star.of(spark, source)
-    clicks = for_entity(star.clicks, star.dimretailer, "retailer", retailer)
+    clicks = star.scoped("factlinkclicks", lambda f: for_entity(f, star.dimretailer, "retailer", retailer))
     return daily(clicks, calendar(star.dimdate, *_both(start_date, end_date)))
 
 

@@ -91,6 +91,28 @@ class Star:
             frames[name] = write_shared(self.current(name), self.spark, f"current_{name}")
         return Star.from_frames(self.spark, frames, current=True)
 
+    def scoped(self, name: str, scope) -> DataFrame:
+        """A fact's current rows that satisfy ``scope`` (a function filtering a fact DataFrame).
+
+        A click whose latest delivery is in scope has at least one delivery in
+        scope, so only the keys with an in-scope delivery can qualify. Those
+        keys are found with the scope pushed down to the delivery scan; all
+        deliveries of just those keys are kept by a semi-join (a broadcast when
+        they are few) and reduced; the scope is then applied to their current
+        rows. The result is exactly the scoped current rows, but a selective
+        scope no longer shuffles every delivery. Without a scope this is the
+        plain reduction.
+        """
+        if self._current or name not in FACT_KEY:
+            return scope(self.table(name))
+        raw = self.table(name)
+        in_scope = scope(raw)
+        if in_scope is raw:
+            return self.current(name)
+        key = FACT_KEY[name]
+        candidates = raw.join(in_scope.select(key), key, "left_semi")
+        return scope(latest_per_key(candidates, key, LOAD_TIME))
+
     @property
     def clicks(self) -> DataFrame:
         return self.current(CLICKS)

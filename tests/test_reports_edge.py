@@ -161,3 +161,29 @@ def test_reports_over_catalog_tables(spark):
     star = Star.from_catalog(spark)
     assert value(campaigns.campaign_total_clicks(spark, star, "C1")) == 5
     assert pairs(overview.overview_link_type_performance(spark, star)) == [("qr", 3), ("shoppable", 3), (None, 1)]
+
+
+def test_redelivery_that_leaves_the_scope(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from tests.edge_star import T0, click_rows
+
+    # Click 1 was first delivered for campaign C2 on Jan 9, then corrected to campaign C1 on Jan 6;
+    # click 3 was first delivered for C1 on Jan 7, then corrected to C2 on Jan 9.
+    early = T0 - dt.timedelta(days=1)
+    extra = [(1, 20240109, 1, 2, 1, 1, 1, 1, 1, True, Decimal("7.00"), None, None, None, None, None, early),
+             (3, 20240107, 2, 1, 1, 2, 2, 1, 2, True, Decimal("5.25"), "", None, None, None, None, early)]
+    rows = [r if r[0] != 3 else r[:2] + (2, 2) + r[4:] for r in click_rows()]
+    rows = [r if r[0] != 3 else (r[0], 20240109) + r[2:] for r in rows]
+    star = edge_star(spark, clicks=rows + extra)
+    # Current: click 1 -> C1 on Jan 6; click 3 -> campaign key 2 (C2) on Jan 9.
+    assert value(campaigns.campaign_total_clicks(spark, star, "C1")) == 4
+    assert value(campaigns.campaign_total_clicks(spark, star, "C2")) == 2
+    assert value(campaigns.campaign_total_clicks(spark, star, "C1", start_date="2024-01-09",
+                                                 end_date="2024-01-09")) == 1
+    assert pairs(campaigns.campaign_click_trends(spark, star, "C2")) == [
+        (dt.date(2024, 1, 7), 1), (dt.date(2024, 1, 9), 1)]
+    assert value(links.link_clicks(spark, star, "L2", start_date="2024-01-07", end_date="2024-01-07")) == 1
+    assert value(overview.overview_total_clicks(spark, star, start_date="2024-01-09",
+                                                end_date="2024-01-09")) == 2
