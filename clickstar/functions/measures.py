@@ -22,10 +22,6 @@ def atc_clicks(flag: str = "is_atc_click") -> Column:
     return F.count_if(F.col(flag).eqNullSafe(True))
 
 
-def exact_sum(col: str | Column) -> Column:
-    """Exact decimal sum, NULLs ignored (NULL when nothing is summed)."""
-    return F.sum(col)
-
 
 def as_money(col: str | Column) -> Column:
     """A decimal total given as DOUBLE, 0.0 when NULL."""
