@@ -22,7 +22,6 @@ def atc_clicks(flag: str = "is_atc_click") -> Column:
     return F.count_if(F.col(flag).eqNullSafe(True))
 
 
-
 def as_money(col: str | Column) -> Column:
     """A decimal total given as DOUBLE, 0.0 when NULL."""
     c = F.col(col) if isinstance(col, str) else col

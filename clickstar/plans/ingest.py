@@ -102,3 +102,6 @@ INGEST_LINK_CLICKS_SQL = ("SELECT * FROM factlinkclicks "
                           "QUALIFY row_number() OVER (PARTITION BY clickfactkey ORDER BY loaded_at DESC) = 1")
 INGEST_PAGE_VISITS_SQL = ("SELECT * FROM factpagevisits "
                           "QUALIFY row_number() OVER (PARTITION BY pagevisitfactkey ORDER BY loaded_at DESC) = 1")
+
+# Upserting the later deliveries into the earlier current table gives the one-shot current table.
+MERGE_CLICK_DELIVERIES_SQL = INGEST_LINK_CLICKS_SQL
