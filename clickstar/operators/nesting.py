@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickstar.operators.paging import check_page, paginate
+
 
 def positioned(df: DataFrame, order: list[Column], name: str = "position",
                partition: list[str] | None = None) -> DataFrame:
@@ -62,3 +64,17 @@ def as_series(df: DataFrame, name: str = "name", point_order: str = "date") -> D
                     lambda x: F.struct(*[x[c].alias(c) for c in points])).alias("data"))
     ordered = F.sort_array(F.collect_list(F.struct(F.col(name).isNull().alias("_null_last"), F.col(name), F.col("data"))))
     return per_series.agg(F.transform(ordered, lambda s: F.struct(s[name].alias(name), s["data"].alias("data"))).alias("series"))
+
+
+def as_page(rows: DataFrame, order: list[Column], key: str, members: DataFrame, page: int, size: int) -> DataFrame:
+    """One row: the ranking ``rows``' page as a document ``(total_items, items, page, size, total_pages)``.
+
+    ``items`` lists the page's rows in ``order`` without ``key``; it is empty past
+    the last page. ``total_items`` counts ``members``, whatever the page.
+    """
+    check_page(page, size)
+    items = positioned(paginate(rows, order, page, size), order).drop(key)
+    total = members.agg(F.count(F.lit(1)).alias("total_items"))
+    return as_list(items, ["position"], "items").withColumn("total_items", total.scalar()).select(
+        "total_items", "items", F.lit(int(page)).alias("page"), F.lit(int(size)).alias("size"),
+        F.ceil(F.col("total_items") / F.lit(int(size))).cast("bigint").alias("total_pages"))

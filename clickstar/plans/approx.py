@@ -22,7 +22,9 @@ QUANTILE_ACCURACY = 10000
 def approx_distinct_utm_terms(spark, source) -> DataFrame:
     """Estimated distinct non-NULL UTM terms per campaign natural key (HLL sketches merged across versions)."""
     star = Star.of(spark, source)
-    per_key = star.clicks.groupBy("campaignkey").agg(F.hll_sketch_agg("utm_term", HLL_LG_K).alias("sketch"))
+    # Sketches skip '' but not its hash; a NULL term stays NULL and is not counted.
+    term = F.when(F.col("utm_term").isNotNull(), F.xxhash64("utm_term"))
+    per_key = star.clicks.groupBy("campaignkey").agg(F.hll_sketch_agg(term, HLL_LG_K).alias("sketch"))
     return (per_key.join(star.dimcampaign.select("campaignkey", "campaign_natural_key"), "campaignkey")
             .groupBy("campaign_natural_key").agg(F.hll_union_agg("sketch").alias("sketch"))
             .select("campaign_natural_key", F.hll_sketch_estimate("sketch").cast("bigint").alias("distinct_terms"))

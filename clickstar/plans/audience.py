@@ -18,7 +18,7 @@ from clickstar.star import Star
 
 
 def _clicks(star: Star, start_date, end_date) -> DataFrame:
-    return star.scoped("factlinkclicks", lambda f: date_window(f, star.dimdate, start_date, end_date))
+    return star.windowed("factlinkclicks", lambda f: date_window(f, star.dimdate, start_date, end_date))
 
 
 def audience_country(spark, source, start_date=None, end_date=None) -> DataFrame:
@@ -61,7 +61,7 @@ def audience_country_device(spark, source, start_date=None, end_date=None) -> Da
 
 def _per_calendar_row(star: Star, start_date, end_date) -> DataFrame:
     """Clicks counted per calendar row (day key), with the row's wall-clock timestamp."""
-    clicks = star.scoped("factlinkclicks", lambda f: calendared(f, star.dimdate, start_date, end_date))
+    clicks = star.windowed("factlinkclicks", lambda f: calendared(f, star.dimdate, start_date, end_date))
     per = clicks.groupBy("datekey").agg(n_rows().alias("n"))
     return per.join(star.dimdate.select("datekey", "datetime"), "datekey")
 

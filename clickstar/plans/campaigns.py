@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from clickstar.functions.measures import as_money, atc_clicks, n_rows, percent
 from clickstar.operators.aggregate import atc_kpi, count_kpi, daily, member_totals, rate_kpi, value_kpi
+from clickstar.operators.nesting import as_page
 from clickstar.operators.paging import paginate, ranked
 from clickstar.operators.scope import calendar, calendared, date_window, for_entity
 from clickstar.plans.oracle_sql import WITH_CURRENT
@@ -69,12 +70,22 @@ def campaign_click_trends(spark, source, campaign=DEFAULT_CAMPAIGN, start_date=N
 def campaign_link_performance(spark, source, campaign=DEFAULT_CAMPAIGN, start_date=None, end_date=None,
                               page=1, size=20) -> DataFrame:
     """One page of the campaign's links ranked by clicks, with ATC clicks and value."""
-    star = Star.of(spark, source)
+    rows = _link_rows(Star.of(spark, source), campaign, start_date, end_date)
+    return paginate(rows, ranked("total_clicks", "linkkey"), page, size)
+
+
+def _link_rows(star: Star, campaign, start_date, end_date) -> DataFrame:
     totals = member_totals(_scoped(star, CLICKS, campaign, start_date, end_date), "linkkey")
-    rows = totals.join(star.dimlink, "linkkey").select(
+    return totals.join(star.dimlink, "linkkey").select(
         "linkkey", "link_name", "short_link_url", F.col("link_type_name").alias("link_type"),
         F.col("clicks").alias("total_clicks"), "atc_clicks", as_money("value_sum").alias("total_link_value"))
-    return paginate(rows, ranked("total_clicks", "linkkey"), page, size)
+
+
+def campaign_link_performance_envelope(spark, source, campaign=DEFAULT_CAMPAIGN, start_date=None, end_date=None,
+                                       page=1, size=20) -> DataFrame:
+    """The campaign's link leaderboard page as one document; ``total_items`` counts its links with clicks."""
+    rows = _link_rows(Star.of(spark, source), campaign, start_date, end_date)
+    return as_page(rows, ranked("total_clicks", "linkkey"), "linkkey", rows, page, size)
 
 
 def utm_column(utm_parameter: str) -> str:
@@ -118,8 +129,8 @@ def campaign_scorecard(spark, source, start_date=None, end_date=None) -> DataFra
     star = Star.of(spark, source)
     windowed = start_date is not None and end_date is not None
     days = calendar(star.dimdate, start_date, end_date) if windowed else star.dimdate
-    clicks = star.scoped(CLICKS, lambda f: date_window(f, star.dimdate, start_date, end_date))
-    visits = star.scoped(VISITS, lambda f: date_window(f, star.dimdate, start_date, end_date))
+    clicks = star.windowed(CLICKS, lambda f: date_window(f, star.dimdate, start_date, end_date))
+    visits = star.windowed(VISITS, lambda f: date_window(f, star.dimdate, start_date, end_date))
     c = _per_campaign_day(clicks, days, [n_rows().alias("n"), atc_clicks().alias("atc"), F.sum("click_value").alias("val")])
     v = _per_campaign_day(visits, days, [n_rows().alias("n")])
     c_tot = c.groupBy("campaignkey").agg(
@@ -143,7 +154,7 @@ def campaign_scorecard(spark, source, start_date=None, end_date=None) -> DataFra
 def campaign_daily_clicks(spark, source, start_date=None, end_date=None) -> DataFrame:
     """Daily clicks of every campaign natural key on calendar days; versions are summed."""
     star = Star.of(spark, source)
-    clicks = star.scoped(CLICKS, lambda f: calendared(f, star.dimdate, start_date, end_date, both=False))
+    clicks = star.windowed(CLICKS, lambda f: calendared(f, star.dimdate, start_date, end_date, both=False))
     per = clicks.groupBy("campaignkey", "datekey").agg(n_rows().alias("n"))
     days = calendar(star.dimdate, start_date, end_date).select("datekey", "fulldate")
     return (per.join(days, "datekey").join(star.dimcampaign.select("campaignkey", "campaign_natural_key"), "campaignkey")
@@ -160,7 +171,7 @@ def campaign_utm_matrix(spark, source, start_date=None, end_date=None) -> DataFr
     join to campaign names.
     """
     star = Star.of(spark, source)
-    clicks = star.scoped(CLICKS, lambda f: date_window(f, star.dimdate, start_date, end_date))
+    clicks = star.windowed(CLICKS, lambda f: date_window(f, star.dimdate, start_date, end_date))
     pairs = F.explode(F.array(*[F.struct(F.lit(tag).alias("tag"), F.col(col).alias("tag_value"))
                                 for tag, col in UTM_TAGS.items()])).alias("p")
     stacked = clicks.select("campaignkey", pairs).select("campaignkey", "p.tag", "p.tag_value")

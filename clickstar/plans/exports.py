@@ -69,7 +69,7 @@ def kpi_json_export(spark, source, start_date=overview.DEFAULT_START, end_date=o
     return read_json(spark, path, KPI_SCHEMA)
 
 
-def daily_kpi_summary(spark, source, start_date=None, end_date=None) -> DataFrame:
+def daily_kpis(spark, source, start_date=None, end_date=None) -> DataFrame:
     """Per calendar day with a click or visit: clicks, ATC clicks, visits, value, CTR and conversion rate.
 
     Each fact is aggregated per day key, the two aggregates are stacked and
@@ -93,24 +93,35 @@ def daily_kpi_summary(spark, source, start_date=None, end_date=None) -> DataFram
     ).orderBy("date")
 
 
-def write_daily_kpis(daily: DataFrame, path: str) -> str:
+def daily_kpi_summary(spark, source, start_date=None, end_date=None, output: str | None = None) -> DataFrame:
+    """Recompute the daily KPIs of a window, store them in the table at ``output`` and return that table.
+
+    Only the window's days are replaced; one that no longer has facts goes.
+    """
+    path = output or scratch_path(spark, "daily_kpis")
+    star = Star.of(spark, source)
+    write_daily_kpis(daily_kpis(spark, star, start_date, end_date), calendar(star.dimdate, start_date, end_date), path)
+    return read_daily_kpis(spark, path)
+
+
+def write_daily_kpis(daily: DataFrame, days: DataFrame, path: str) -> str:
     """Add one run of daily KPI rows to the table at ``path``; returns the run's folder.
 
-    Each run lands in its own ``run=<id>`` folder with a ``computed_at`` time;
-    :func:`read_daily_kpis` keeps the newest row per date, so the recomputed
-    days replace their earlier rows and the other days stay as they were.
+    Each run lands in its own ``run=<id>`` folder with a ``computed_at`` time and
+    a row for each of the calendar's ``days`` it covered, with or without facts.
     """
     run = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     folder = os.path.join(path, f"run={run}")
-    daily.withColumn("computed_at", F.current_timestamp()).write.mode("errorifexists").parquet(folder)
+    covered = days.select(F.col("fulldate").alias("date")).distinct()
+    rows = covered.join(daily.withColumn("has_facts", F.lit(True)), "date", "left")
+    rows.withColumn("computed_at", F.current_timestamp()).write.mode("errorifexists").parquet(folder)
     return folder
 
 
 def read_daily_kpis(spark, path: str) -> DataFrame:
-    """The daily KPI table at ``path``: the newest computed row of each date."""
+    """The daily KPI table at ``path``: each date's row from the newest run that covered it, if it had facts."""
     rows = spark.read.parquet(path).drop("run")
-    cols = [c for c in rows.columns if c != "computed_at"]
-    return latest_per_key(rows.select(*cols, "computed_at"), "date", "computed_at").drop("computed_at").orderBy("date")
+    return latest_per_key(rows, "date", "computed_at").where("has_facts").drop("has_facts", "computed_at").orderBy("date")
 
 
 def dashboard_reports(spark, source, start_date=overview.DEFAULT_START, end_date=overview.DEFAULT_END,

@@ -15,10 +15,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickstar.operators.dedup import latest_per_key, upsert_latest
+from clickstar.operators.dedup import latest_per_key
 from clickstar.schema import CLICKS, FACT_KEY, LOAD_TIME, SCHEMAS, VISITS
 from clickstar.session import scratch_path
 from clickstar.sources.conform import conform
+from clickstar.sources.current_table import add_deliveries, read_table, write_snapshot
 from clickstar.star import Star
 
 
@@ -27,34 +28,23 @@ def current_rows(deliveries: DataFrame, fact: str) -> DataFrame:
     return latest_per_key(conform(deliveries, SCHEMAS[fact], fact), FACT_KEY[fact], LOAD_TIME)
 
 
-def write_current(df: DataFrame, path: str) -> None:
-    """Write a current fact table partitioned by ``datekey`` into a new folder.
-
-    Rows are rebalanced by day first so each day gets few, well-sized files;
-    adaptive execution splits a hot day over several tasks.
-    """
-    df.hint("rebalance", "datekey").write.mode("errorifexists").partitionBy("datekey").parquet(path)
-
-
-def read_current(spark: SparkSession, path: str, fact: str) -> DataFrame:
-    """A current fact table written by :func:`write_current`, in declared column order."""
-    return conform(spark.read.schema(SCHEMAS[fact]).parquet(path), SCHEMAS[fact], fact)
-
-
 def _ingest(spark, source, fact: str, output: str | None) -> DataFrame:
     star = Star.of(spark, source)
     path = output or scratch_path(spark, f"current_{fact}")
-    write_current(current_rows(star.table(fact), fact), path)
-    return read_current(spark, path, fact)
+    write_snapshot(current_rows(star.table(fact), fact), path)
+    return read_table(spark, path, fact)
 
 
 def ingest_link_clicks(spark, source, output: str | None = None) -> DataFrame:
-    """Load raw click deliveries into a current click table at ``output`` and return it."""
+    """Load raw click deliveries into a current click table at ``output`` and return it.
+
+    A rerun adds a new snapshot, which replaces the earlier ones for readers.
+    """
     return _ingest(spark, source, CLICKS, output)
 
 
 def ingest_page_visits(spark, source, output: str | None = None) -> DataFrame:
-    """Load raw page-visit deliveries into a current visit table at ``output`` and return it."""
+    """Load raw page-visit deliveries into a current visit table at ``output`` and return it; reruns as for clicks."""
     return _ingest(spark, source, VISITS, output)
 
 
@@ -67,13 +57,11 @@ def build_current_star(spark, source, output: str) -> Star:
     """
     star = Star.of(spark, source)
     for fact in (CLICKS, VISITS):
-        write_current(current_rows(star.table(fact), fact), os.path.join(output, f"{fact}.parquet"))
+        write_snapshot(current_rows(star.table(fact), fact), os.path.join(output, f"{fact}.parquet"))
     for name in SCHEMAS:
         if name not in (CLICKS, VISITS):
             star.table(name).write.mode("errorifexists").parquet(os.path.join(output, f"{name}.parquet"))
-    return Star(spark, lambda name: read_current(spark, os.path.join(output, f"{name}.parquet"), name)
-                if name in (CLICKS, VISITS) else spark.read.parquet(os.path.join(output, f"{name}.parquet")),
-                current=True)
+    return Star.from_parquet(spark, output, current=True)
 
 
 DEFAULT_CUTOFF = "2024-04-01 00:00:00"
@@ -85,17 +73,17 @@ def utc_instant(value) -> dt.datetime:
     return t.replace(tzinfo=dt.timezone.utc) if t.tzinfo is None else t.astimezone(dt.timezone.utc)
 
 
-def merge_click_deliveries(spark, source, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
-    """Build the current clicks of deliveries before ``cutoff`` (UTC), then upsert the later ones.
+def merge_click_deliveries(spark, source, cutoff: str = DEFAULT_CUTOFF, output: str | None = None) -> DataFrame:
+    """Store the current clicks of deliveries before ``cutoff`` (UTC) at ``output``, then merge the later ones into it.
 
     The result equals the current table built from all deliveries at once.
     """
-    star = Star.of(spark, source)
-    raw = star.table(CLICKS)
+    raw = Star.of(spark, source).table(CLICKS)
     boundary = F.lit(utc_instant(cutoff))
-    target = latest_per_key(raw.where(F.col(LOAD_TIME) < boundary), FACT_KEY[CLICKS], LOAD_TIME)
-    batch = raw.where(F.col(LOAD_TIME) >= boundary)
-    return upsert_latest(target, batch, FACT_KEY[CLICKS], LOAD_TIME)
+    path = output or scratch_path(spark, "merged_clicks")
+    write_snapshot(current_rows(raw.where(F.col(LOAD_TIME) < boundary), CLICKS), path)
+    add_deliveries(raw.where(F.col(LOAD_TIME) >= boundary), path)
+    return read_table(spark, path, CLICKS)
 
 
 INGEST_LINK_CLICKS_SQL = ("SELECT * FROM factlinkclicks "

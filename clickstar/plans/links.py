@@ -25,7 +25,7 @@ def _links_of_type(star: Star, link_type) -> DataFrame:
 
 
 def _windowed(star: Star, start_date, end_date) -> DataFrame:
-    return star.scoped("factlinkclicks", lambda f: date_window(f, star.dimdate, start_date, end_date))
+    return star.windowed("factlinkclicks", lambda f: date_window(f, star.dimdate, start_date, end_date))
 
 
 def _scoped_totals(star: Star, link_type, start_date, end_date) -> DataFrame:

@@ -64,48 +64,46 @@ def atc_propensity(spark, source, split_datekey: int = SPLIT_DATEKEY) -> DataFra
     test = feats.where(F.col("datekey") >= split_datekey)
     model = propensity_pipeline().fit(train)
     return model.transform(test).select("clickfactkey",
-                                        vector_to_array("probability")[1].alias("p_atc")).orderBy("clickfactkey")
+                                        vector_to_array("probability")[1].alias("p_atc"))
 
 
-def daily_clicks_forecast(spark, source, horizon_days: int = 28, history_weeks: int = 8,
-                          as_of=None) -> DataFrame:
+def daily_clicks_forecast(spark, source, horizon_days: int = 28, half_life_days: float = 28.0, as_of=None) -> DataFrame:
     """Forecast each campaign natural key's daily clicks for the ``horizon_days`` after ``as_of``.
 
-    The model is a damped seasonal profile: for each weekday, the mean of that
-    weekday's clicks over the last ``history_weeks`` weeks (days without clicks
-    count as 0), scaled by the ratio of the last two weeks' level to the whole
-    window's level, with the ratio clipped to [0.5, 2]. ``as_of`` defaults to
-    the last calendar day with clicks. Everything is a grouped aggregate per
-    campaign and weekday, so it runs for any number of campaigns.
+    A weekday's forecast is its weighted mean over the campaign's whole history,
+    a day's weight halving every ``half_life_days``. It is scaled by the trend:
+    the level of the last two weeks against the weighted level, both shrunk
+    towards each other as if another two weeks had run at the weighted level.
+    Days without clicks of a campaign count as 0 from its first day on, if any
+    campaign had clicks then. Days are read from the day key, so gaps in the
+    calendar lose nothing. ``as_of`` defaults to the last day with clicks.
     """
     star = Star.of(spark, source)
-    days = star.dimdate.select("datekey", "fulldate")
-    per_key = star.clicks.groupBy("campaignkey", "datekey").agg(n_rows().alias("n"))
-    per_day = (per_key.join(days, "datekey").join(star.dimcampaign.select("campaignkey", "campaign_natural_key"),
-                                                  "campaignkey")
-               .groupBy("campaign_natural_key", "fulldate").agg(F.sum("n").alias("n")))
-    # One row holding the forecast origin, joined to every campaign on a constant key.
-    last = per_day.agg(F.max("fulldate").alias("as_of")) if as_of is None else \
-        spark.range(1).select(F.lit(dt.date.fromisoformat(str(as_of))).alias("as_of"))
-    last = F.broadcast(last.withColumn("_one", F.lit(1)))
-    span = history_weeks * 7
-    # Every (campaign, day) of the history window, zeros where there were no clicks.
-    keys = per_day.select("campaign_natural_key").distinct().withColumn("_one", F.lit(1))
-    grid = (keys.join(last, "_one")
-            .select("campaign_natural_key", "as_of",
-                    F.explode(F.sequence(F.date_sub("as_of", span - 1), F.col("as_of"))).alias("fulldate")))
-    hist = grid.join(per_day, ["campaign_natural_key", "fulldate"], "left").withColumn("n", F.coalesce("n", F.lit(0)))
-    recent = F.col("fulldate") > F.date_sub("as_of", 14)
-    level = hist.groupBy("campaign_natural_key").agg(
-        F.avg("n").alias("all_level"), F.avg(F.when(recent, F.col("n"))).alias("recent_level"))
-    trend = F.least(F.greatest(F.coalesce(F.try_divide(F.col("recent_level"), F.col("all_level")), F.lit(1.0)),
-                               F.lit(0.5)), F.lit(2.0))
-    profile = hist.groupBy("campaign_natural_key", F.dayofweek("fulldate").alias("dow")).agg(
-        F.avg("n").alias("weekday_mean"))
-    future = (keys.join(last, "_one")
-              .select("campaign_natural_key",
-                      F.explode(F.sequence(F.date_add("as_of", 1), F.date_add("as_of", horizon_days))).alias("date")))
-    return (future.withColumn("dow", F.dayofweek("date")).join(profile, ["campaign_natural_key", "dow"])
-            .join(level.select("campaign_natural_key", trend.alias("trend")), "campaign_natural_key")
-            .select("campaign_natural_key", "date", (F.col("weekday_mean") * F.col("trend")).alias("forecast_clicks"))
-            .orderBy(F.col("campaign_natural_key").asc_nulls_last(), "date"))
+    names = star.dimcampaign.select("campaignkey", "campaign_natural_key")
+    per_day = (star.clicks.groupBy("campaignkey", "datekey").agg(n_rows().alias("n")).join(names, "campaignkey")
+               .withColumn("day", date_of_key("datekey")).where(F.col("day").isNotNull())
+               .groupBy("campaign_natural_key", "day").agg(F.sum("n").alias("n")))
+    if as_of is not None:
+        per_day = per_day.where(F.col("day") <= F.lit(dt.date.fromisoformat(str(as_of))))
+    days = per_day.select("day").distinct()
+    last = F.lit(dt.date.fromisoformat(str(as_of))) if as_of is not None else F.lit(days.agg(F.max("day")).first()[0]).cast("date")
+    first = per_day.groupBy("campaign_natural_key").agg(F.min("day").alias("first_day"))
+    # Every day from a campaign's first one on, if there were clicks of any campaign.
+    seen = first.withColumn("day", F.explode(F.sequence("first_day", last))).join(days, "day", "left_semi").select(
+        F.col("campaign_natural_key").alias("name"), F.col("day").alias("on"))
+    hist = seen.join(per_day, F.col("name").eqNullSafe(F.col("campaign_natural_key")) & (F.col("on") == F.col("day")),
+                     "left").select("name", "on", F.coalesce("n", F.lit(0)).alias("n"))
+    age = F.datediff(last, F.col("on"))
+    weight, recent = F.pow(F.lit(0.5), age / F.lit(float(half_life_days))), age < 14
+    by_weekday = hist.groupBy("name", F.dayofweek("on").alias("dow")).agg(
+        (F.sum(weight * F.col("n")) / F.sum(weight)).alias("mean"), F.sum(weight).alias("w"),
+        F.sum(F.when(recent, F.col("n")).otherwise(0)).alias("recent_clicks"), F.count_if(recent).alias("recent_days"))
+    level = F.sum(F.col("mean") * F.col("w")) / F.sum("w")
+    trend = F.coalesce(F.try_divide(F.sum("recent_clicks") + 14 * level, (F.sum("recent_days") + 14) * level), F.lit(0.0))
+    per_name = by_weekday.groupBy("name").agg(
+        trend.alias("trend"), level.alias("level"),
+        F.map_from_entries(F.collect_list(F.struct("dow", "mean"))).alias("means"))
+    ahead = F.explode(F.sequence(F.date_add(last, 1), F.date_add(last, horizon_days))).alias("date")
+    return per_name.select("name", "trend", "level", "means", ahead).select(
+        F.col("name").alias("campaign_natural_key"), "date",
+        (F.coalesce(F.col("means")[F.dayofweek("date")], F.col("level")) * F.col("trend")).alias("forecast_clicks"))

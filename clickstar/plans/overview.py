@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clickstar.functions.measures import n_rows
 from clickstar.operators.aggregate import atc_kpi, breakdown, count_kpi, daily, rate_kpi, value_kpi
-from clickstar.operators.nesting import flatten_series
+from clickstar.operators.nesting import as_series, flatten_series
 from clickstar.operators.scope import calendar, date_window, datekey_range, require_window
 from clickstar.plans.oracle_sql import WITH_CURRENT
 from clickstar.schema import CLICKS, GEO_LEVELS, VISITS
@@ -25,12 +25,12 @@ DEFAULT_END = "2024-03-31"
 def overview_total_clicks(spark, source, start_date=DEFAULT_START, end_date=DEFAULT_END) -> DataFrame:
     """Clicks whose integer day key lies in the range, compared directly (no calendar lookup)."""
     start, end = require_window(start_date, end_date)
-    return count_kpi(Star.of(spark, source).scoped(CLICKS, lambda f: datekey_range(f, start, end)))
+    return count_kpi(Star.of(spark, source).windowed(CLICKS, lambda f: datekey_range(f, start, end)))
 
 
 def _window(star: Star, fact: str, start_date, end_date) -> DataFrame:
     start, end = require_window(start_date, end_date)
-    return star.scoped(fact, lambda f: date_window(f, star.dimdate, start, end))
+    return star.windowed(fact, lambda f: date_window(f, star.dimdate, start, end))
 
 
 def overview_total_atc_clicks(spark, source, start_date=DEFAULT_START, end_date=DEFAULT_END) -> DataFrame:
@@ -62,7 +62,7 @@ def overview_click_trends(spark, source, start_date=DEFAULT_START, end_date=DEFA
     """Daily clicks in the window as one series named ``Overall``."""
     start, end = require_window(start_date, end_date)
     star = Star.of(spark, source)
-    clicks = star.scoped(CLICKS, lambda f: date_window(f, star.dimdate, start, end))
+    clicks = star.windowed(CLICKS, lambda f: date_window(f, star.dimdate, start, end))
     days = daily(clicks, calendar(star.dimdate, start, end))
     return days.select(F.lit("Overall").alias("name"), "date", "value").orderBy("date")
 
@@ -71,7 +71,7 @@ def overview_click_trends_by_type(spark, source, start_date=DEFAULT_START, end_d
     """Daily clicks in the window, one series per link type as stored (NULL is its own series)."""
     start, end = require_window(start_date, end_date)
     star = Star.of(spark, source)
-    clicks = star.scoped(CLICKS, lambda f: date_window(f, star.dimdate, start, end))
+    clicks = star.windowed(CLICKS, lambda f: date_window(f, star.dimdate, start, end))
     per_link_day = clicks.groupBy("linkkey", "datekey").agg(n_rows().alias("n"))
     days = calendar(star.dimdate, start, end).select("datekey", "fulldate")
     return (
@@ -89,10 +89,15 @@ def overview_click_trends_nested(spark, source, start_date=DEFAULT_START, end_da
     return flatten_series(overview_click_trends_by_type(spark, source, start_date, end_date))
 
 
+def overview_click_trends_series_document(spark, source, start_date=DEFAULT_START, end_date=DEFAULT_END) -> DataFrame:
+    """The daily trend per link type as one nested document, ready for a chart."""
+    return as_series(overview_click_trends_by_type(spark, source, start_date, end_date))
+
+
 def overview_link_type_performance(spark, source, start_date=None, end_date=None) -> DataFrame:
     """Clicks per link type as stored, NULL and ``''`` included, largest first."""
     star = Star.of(spark, source)
-    clicks = star.scoped(CLICKS, lambda f: date_window(f, star.dimdate, start_date, end_date))
+    clicks = star.windowed(CLICKS, lambda f: date_window(f, star.dimdate, start_date, end_date))
     return breakdown(clicks, star.dimlink, "linkkey", "link_type_name", drop_null=False)
 
 
@@ -101,7 +106,7 @@ def overview_geo_hotspots(spark, source, start_date=None, end_date=None, geo_lev
     if geo_level not in GEO_LEVELS:
         raise ValueError(f"geo_level must be one of {sorted(GEO_LEVELS)}")
     star = Star.of(spark, source)
-    clicks = star.scoped(CLICKS, lambda f: date_window(f, star.dimdate, start_date, end_date))
+    clicks = star.windowed(CLICKS, lambda f: date_window(f, star.dimdate, start_date, end_date))
     return breakdown(clicks, star.dimlocation, "locationkey", GEO_LEVELS[geo_level], drop_empty=True)
 
 

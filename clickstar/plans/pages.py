@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from clickstar.functions.measures import as_money, atc_clicks, n_rows, percent
 from clickstar.operators.aggregate import count_kpi, daily, rate_kpi
+from clickstar.operators.nesting import as_page
 from clickstar.operators.paging import paginate, ranked
 from clickstar.operators.scope import calendar, calendared, date_window, for_entity
 from clickstar.plans.oracle_sql import WITH_CURRENT
@@ -71,8 +72,8 @@ def page_click_trends(spark, source, page_id=DEFAULT_PAGE, start_date=None, end_
 
 def _page_facts(star: Star, start_date, end_date) -> DataFrame:
     """Every dimension page with its visit and click aggregates (zeros for idle pages)."""
-    visits = _scoped(star, "factpagevisits", lambda f: date_window(f, star.dimdate, start_date, end_date))
-    clicks = _scoped(star, "factlinkclicks", lambda f: date_window(f, star.dimdate, start_date, end_date))
+    visits = star.windowed("factpagevisits", lambda f: date_window(f, star.dimdate, start_date, end_date))
+    clicks = star.windowed("factlinkclicks", lambda f: date_window(f, star.dimdate, start_date, end_date))
     v = visits.groupBy("pagekey").agg(n_rows().alias("visits"), F.avg("time_on_page").alias("avg_time_on_page"))
     c = clicks.groupBy("pagekey").agg(n_rows().alias("clicks"), atc_clicks().alias("atc_clicks"),
                                       F.sum("click_value").alias("value_sum"))
@@ -84,10 +85,19 @@ def _page_facts(star: Star, start_date, end_date) -> DataFrame:
 
 def pages_performance(spark, source, start_date=None, end_date=None, page=1, size=20) -> DataFrame:
     """One page of every dimension page, idle ones included, ranked by visits (ties by key)."""
-    rows = _page_facts(Star.of(spark, source), start_date, end_date).select(
+    return paginate(_page_rows(Star.of(spark, source), start_date, end_date), ranked("visits", "pagekey"), page, size)
+
+
+def _page_rows(star: Star, start_date, end_date) -> DataFrame:
+    return _page_facts(star, start_date, end_date).select(
         "pagekey", "page_url", "page_title", "visits", "clicks",
         percent("clicks", "visits").alias("ctr"), "avg_time_on_page")
-    return paginate(rows, ranked("visits", "pagekey"), page, size)
+
+
+def pages_performance_envelope(spark, source, start_date=None, end_date=None, page=1, size=20) -> DataFrame:
+    """The page leaderboard page as one document; ``total_items`` counts all pages, idle ones included."""
+    star = Star.of(spark, source)
+    return as_page(_page_rows(star, start_date, end_date), ranked("visits", "pagekey"), "pagekey", star.dimpage, page, size)
 
 
 def page_conversion_funnel(spark, source, start_date=None, end_date=None) -> DataFrame:

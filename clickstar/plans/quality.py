@@ -6,12 +6,15 @@ with dimensions, so it reads every fact row once and shuffles little.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickstar.functions.measures import date_of_key, n_rows
 from clickstar.plans.oracle_sql import WITH_CURRENT
 from clickstar.schema import CLICKS, FACT_KEY, FOREIGN_KEYS, LOAD_TIME, SCHEMAS, VISITS
+from clickstar.session import scratch_path, write_shared
 from clickstar.star import Star
 
 
@@ -74,30 +77,28 @@ def split_unmatched_clicks(spark, source) -> tuple[DataFrame, DataFrame]:
     distinct key values first; only clicks carrying one of them are regrouped.
     """
     star = Star.of(spark, source)
-    clicks = star.clicks
-    counts = _key_counts(star, CLICKS)
-    dangling = counts.where(F.col("key_value").isNotNull() & F.col("known").isNull()).select("key_column", "key_value")
+    clicks = write_shared(star.clicks, spark, "clicks_to_check")
     stacked = _stacked_keys(clicks, CLICKS, ["clickfactkey"])
-    bad_values = stacked.join(dangling, ["key_column", "key_value"], "left_semi")
-    null_days = clicks.where(F.col("datekey").isNull()).select("clickfactkey", F.lit("datekey").alias("key_column"))
-    problems = (bad_values.select("clickfactkey", "key_column").unionByName(null_days)
-                .groupBy("clickfactkey").agg(F.array_sort(F.collect_set("key_column")).alias("problems")))
-    clean = clicks.join(problems, "clickfactkey", "left_anti")
-    quarantined = clicks.join(problems, "clickfactkey")
-    return clean, quarantined.select(*clicks.columns, "problems")
-
+    values = stacked.where(F.col("key_value").isNotNull()).select("key_column", "key_value").distinct()
+    dangling = values.join(_dimension_keys(star, CLICKS), ["key_column", "key_value"], "left_anti")
+    no_day = (F.col("key_column") == "datekey") & F.col("key_value").isNull()
+    bad = stacked.join(dangling, ["key_column", "key_value"], "left_semi").unionByName(stacked.where(no_day))
+    problems = write_shared(bad.groupBy("clickfactkey").agg(F.array_sort(F.collect_set("key_column")).alias("problems")),
+                            spark, "click_problems")
+    return (clicks.join(problems, "clickfactkey", "left_anti"),
+            clicks.join(problems, "clickfactkey").select(*clicks.columns, "problems"))
 
-def quarantine_unmatched_clicks(spark, source) -> DataFrame:
-    """Quarantined current clicks: ``(clickfactkey, problems)``."""
-    _, quarantined = split_unmatched_clicks(spark, source)
-    return quarantined.select("clickfactkey", "problems").orderBy("clickfactkey")
 
+def quarantine_unmatched_clicks(spark, source, output: str | None = None) -> DataFrame:
+    """Write clean clicks to ``<output>/clean`` and quarantined ones to ``<output>/quarantined``.
 
-def write_quarantine(spark, source, clean_path: str, quarantine_path: str) -> None:
-    """Write clean clicks and quarantined clicks (with their problems) as two Parquet tables."""
+    Returns ``(clickfactkey, problems)`` of the quarantined table as written.
+    """
+    path = output or scratch_path(spark, "quarantine")
     clean, quarantined = split_unmatched_clicks(spark, source)
-    clean.write.mode("errorifexists").parquet(clean_path)
-    quarantined.write.mode("errorifexists").parquet(quarantine_path)
+    clean.write.mode("errorifexists").parquet(os.path.join(path, "clean"))
+    quarantined.write.mode("errorifexists").parquet(os.path.join(path, "quarantined"))
+    return spark.read.parquet(os.path.join(path, "quarantined")).select("clickfactkey", "problems")
 
 
 def calendar_gaps(spark, source) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickstar.schema import CLICKS, FACT_KEY, LOAD_TIME, SCHEMAS, VISITS
 from clickstar.sources.conform import conform
+from clickstar.sources.current_table import read_table
 from clickstar.operators.dedup import latest_per_key
 
 
@@ -31,9 +32,15 @@ class Star:
     # construction -----------------------------------------------------------
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str, current: bool = False) -> "Star":
-        """Tables stored as ``<folder>/<name>.parquet`` (a file or a partitioned folder)."""
+        """Tables stored as ``<folder>/<name>.parquet`` (a file or a partitioned folder).
+
+        With ``current``, facts may also be tables kept by the ingest and
+        streaming jobs (see :mod:`clickstar.sources.current_table`).
+        """
 
         def load(name: str) -> DataFrame:
+            if current and name in FACT_KEY:
+                return read_table(spark, os.path.join(folder, f"{name}.parquet"), name)
             return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
 
         return cls(spark, load, current)
@@ -91,6 +98,14 @@ class Star:
             frames[name] = write_shared(self.current(name), self.spark, f"current_{name}")
         return Star.from_frames(self.spark, frames, current=True)
 
+    def windowed(self, name: str, scope) -> DataFrame:
+        """A fact's current rows in a date window: reduced once, then filtered by ``scope``.
+
+        A window keeps a large share of the rows, so reading the feed twice to
+        find candidate keys, as :meth:`scoped` does, would not pay.
+        """
+        return scope(self.current(name))
+
     def scoped(self, name: str, scope) -> DataFrame:
         """A fact's current rows that satisfy ``scope`` (a function filtering a fact DataFrame).
 

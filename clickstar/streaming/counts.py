@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from clickstar.functions.measures import date_of_key
 from clickstar.operators.dedup import latest_per_key
+from clickstar.sources.current_table import committed, part_numbers, read_batches
 from clickstar.streaming.ingest import delivery_stream, write_batch_once
 
 DELTA_SCHEMA = "linkkey long, datekey int, clicks long, atc_clicks long"
+VERSION_SCHEMA = "clickfactkey long, linkkey long, datekey int, is_atc_click boolean, loaded_at timestamp"
 VERSION_COLUMNS = ["clickfactkey", "linkkey", "datekey", "is_atc_click", "loaded_at"]
 
 
@@ -20,38 +22,21 @@ BASE_PREFIX = "base-upto-"
 
 def _bases(spark: SparkSession, versions: str) -> list[int]:
     """Batch ids up to which complete compacted bases of the versions log exist."""
-    from clickstar.streaming.ingest import _fs, committed
-
-    fs, p = _fs(spark, os.path.dirname(versions.rstrip("/")) or ".")
-    if not fs.exists(p):
-        return []
-    prefix = os.path.basename(versions.rstrip("/")) + "-" + BASE_PREFIX
-    found = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if name.startswith(prefix) and committed(spark, status.getPath().toString()):
-            found.append(int(name[len(prefix):]))
-    return sorted(found)
+    folder, name = os.path.split(versions.rstrip("/"))
+    return part_numbers(spark, folder, f"{name}-{BASE_PREFIX}")
 
 
 def _base_path(versions: str, upto: int) -> str:
     return versions.rstrip("/") + f"-{BASE_PREFIX}{upto}"
 
 
-def _versions_before(spark: SparkSession, versions: str, batch_id: int) -> DataFrame | None:
-    """Every applied version from batches before ``batch_id``: the newest usable base plus later batches."""
-    parts = []
-    upto = max([b for b in _bases(spark, versions) if b < batch_id], default=None)
-    if upto is not None:
-        parts.append(spark.read.parquet(_base_path(versions, upto)).select(*VERSION_COLUMNS))
-    if _has_batches(spark, versions):
-        later = spark.read.parquet(versions).where(F.col("batch") < F.lit(batch_id))
-        if upto is not None:
-            later = later.where(F.col("batch") > F.lit(upto))
-        parts.append(later.select(*VERSION_COLUMNS))
-    if not parts:
-        return None
-    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+def _versions_before(spark: SparkSession, versions: str, batch_id: int) -> DataFrame:
+    """Every applied version from batches before ``batch_id``: the newest usable base plus later complete batches."""
+    upto = max([b for b in _bases(spark, versions) if b < batch_id], default=-1)
+    later = read_batches(spark, versions, VERSION_SCHEMA, upto, batch_id)
+    if upto < 0:
+        return later
+    return spark.read.schema(VERSION_SCHEMA).parquet(_base_path(versions, upto)).unionByName(later)
 
 
 def _applied_before(spark: SparkSession, versions: str, batch_id: int, keys: DataFrame) -> DataFrame:
@@ -62,8 +47,6 @@ def _applied_before(spark: SparkSession, versions: str, batch_id: int, keys: Dat
     so the log itself is never shuffled.
     """
     seen = _versions_before(spark, versions, batch_id)
-    if seen is None:
-        return None
     return latest_per_key(seen.join(keys, "clickfactkey", "left_semi"), "clickfactkey")
 
 
@@ -78,24 +61,11 @@ def compact_versions(spark: SparkSession, table: str, upto: int) -> str:
     versions = os.path.join(table, "versions")
     seen = _versions_before(spark, versions, upto + 1)
     path = _base_path(versions, upto)
-    if seen is not None and not _committed_folder(spark, path):
+    if not committed(spark, path):
         latest_per_key(seen, "clickfactkey").write.mode("overwrite").parquet(path)
     return path
 
 
-def _committed_folder(spark: SparkSession, path: str) -> bool:
-    from clickstar.streaming.ingest import committed
-
-    return committed(spark, path)
-
-
-def _has_batches(spark: SparkSession, folder: str) -> bool:
-    from clickstar.streaming.ingest import _fs
-
-    fs, p = _fs(spark, folder)
-    return bool(fs.exists(p))
-
-
 def apply_click_batch(batch: DataFrame, batch_id: int, versions: str, deltas: str) -> None:
     """Fold one micro-batch of click deliveries into the per-(link, day) count changes.
 
@@ -109,21 +79,16 @@ def apply_click_batch(batch: DataFrame, batch_id: int, versions: str, deltas: st
     latest = latest_per_key(batch.select(*VERSION_COLUMNS), "clickfactkey")
     prev = _applied_before(spark, versions, batch_id, latest.select("clickfactkey"))
     atc = F.col("is_atc_click").eqNullSafe(True).cast("bigint")
-    if prev is None:
-        newer = latest
-        retract = None
-    else:
-        p = prev.select("clickfactkey", F.col("loaded_at").alias("_prev_at"), F.col("linkkey").alias("_prev_link"),
-                        F.col("datekey").alias("_prev_day"), atc.alias("_prev_atc"))
-        joined = latest.join(p, "clickfactkey", "left")
-        newer_rows = joined.where(F.col("_prev_at").isNull() | (F.col("loaded_at") > F.col("_prev_at")))
-        newer = newer_rows.select(*VERSION_COLUMNS)
-        retract = newer_rows.where(F.col("_prev_at").isNotNull()).select(
-            F.col("_prev_link").alias("linkkey"), F.col("_prev_day").alias("datekey"),
-            F.lit(-1).cast("bigint").alias("clicks"), (-F.col("_prev_atc")).alias("atc_clicks"))
+    p = prev.select("clickfactkey", F.col("loaded_at").alias("_prev_at"), F.col("linkkey").alias("_prev_link"),
+                    F.col("datekey").alias("_prev_day"), atc.alias("_prev_atc"))
+    newer_rows = latest.join(p, "clickfactkey", "left").where(
+        F.col("_prev_at").isNull() | (F.col("loaded_at") > F.col("_prev_at")))
+    newer = newer_rows.select(*VERSION_COLUMNS)
+    retract = newer_rows.where(F.col("_prev_at").isNotNull()).select(
+        F.col("_prev_link").alias("linkkey"), F.col("_prev_day").alias("datekey"),
+        F.lit(-1).cast("bigint").alias("clicks"), (-F.col("_prev_atc")).alias("atc_clicks"))
     add = newer.select("linkkey", "datekey", F.lit(1).cast("bigint").alias("clicks"), atc.alias("atc_clicks"))
-    changes = add if retract is None else add.unionByName(retract)
-    summed = changes.groupBy("linkkey", "datekey").agg(F.sum("clicks").alias("clicks"),
+    summed = add.unionByName(retract).groupBy("linkkey", "datekey").agg(F.sum("clicks").alias("clicks"),
                                                        F.sum("atc_clicks").alias("atc_clicks"))
     write_batch_once(summed, deltas, batch_id)
     write_batch_once(newer, versions, batch_id)
@@ -149,10 +114,10 @@ def start_daily_link_clicks(stream: DataFrame, table: str, checkpoint: str, avai
 def read_daily_link_clicks(spark: SparkSession, table: str) -> DataFrame:
     """Current per-(link, day) counts: the committed changes summed, groups with clicks kept."""
     changes = os.path.join(table, "changes")
-    return (spark.read.schema(DELTA_SCHEMA).parquet(changes).select("linkkey", "datekey", "clicks", "atc_clicks")
+    return (read_batches(spark, changes, DELTA_SCHEMA)
             .groupBy("linkkey", "datekey").agg(F.sum("clicks").cast("bigint").alias("clicks"),
                                                F.sum("atc_clicks").cast("bigint").alias("atc_clicks"))
-            .where(F.col("clicks") > 0).orderBy("linkkey", "datekey"))
+            .where(F.col("clicks") > 0))
 
 
 def stream_daily_link_clicks(spark: SparkSession, deliveries: str, table: str, checkpoint: str,
@@ -164,7 +129,7 @@ def stream_daily_link_clicks(spark: SparkSession, deliveries: str, table: str, c
     return read_daily_link_clicks(spark, table)
 
 
-HOURLY_SCHEMA = "fact_table string, window_start timestamp, deliveries long, late_deliveries long, committed_in long"
+HOURLY_SCHEMA = "fact_table string, window_start timestamp, deliveries long, late_deliveries long"
 
 
 def _hourly(stream: DataFrame, fact: str) -> DataFrame:
@@ -174,33 +139,29 @@ def _hourly(stream: DataFrame, fact: str) -> DataFrame:
 
 
 def start_load_volume_hourly(clicks: DataFrame, visits: DataFrame, table: str, checkpoint: str,
-                             available_now: bool = True, lateness: str = "6 hours"):
-    """Count deliveries (and late ones) per fact feed and UTC hour of load time, updated in place.
+                             available_now: bool = True):
+    """Count deliveries (and late ones) per fact feed and UTC hour of load time.
 
-    Both feeds arrive in load order, so a watermark of ``lateness`` bounds the
-    state to the open hours. Each micro-batch's updated hours are committed once
-    per batch id; :func:`read_load_volume_hourly` keeps each hour's newest count.
+    Each micro-batch's own counts are committed once per batch id, and
+    :func:`read_load_volume_hourly` sums them. No state is kept and no delivery
+    is too late, however far one feed runs ahead of the other.
     """
     both = _hourly(clicks, "factlinkclicks").unionByName(_hourly(visits, "factpagevisits"))
-    counts = (both.withWatermark("loaded_at", lateness)
-              .groupBy("fact_table", F.window("loaded_at", "1 hour"))
-              .agg(F.count(F.lit(1)).alias("deliveries"), F.count_if("late").alias("late_deliveries")))
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("fact_table", F.col("window.start").alias("window_start"), "deliveries",
-                            "late_deliveries", F.lit(batch_id).cast("bigint").alias("committed_in"))
-        write_batch_once(rows, table, batch_id)
+        counts = batch.groupBy("fact_table", F.window("loaded_at", "1 hour").start.alias("window_start")).agg(
+            F.count(F.lit(1)).alias("deliveries"), F.count_if("late").alias("late_deliveries"))
+        write_batch_once(counts, table, batch_id)
 
-    writer = counts.writeStream.outputMode("update").foreachBatch(commit).option("checkpointLocation", checkpoint)
+    writer = both.writeStream.foreachBatch(commit).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def read_load_volume_hourly(spark: SparkSession, table: str) -> DataFrame:
-    """Deliveries per (fact feed, hour): the newest committed count of each hour."""
-    rows = spark.read.schema(HOURLY_SCHEMA).parquet(table).select(
-        "fact_table", "window_start", "deliveries", "late_deliveries", "committed_in")
-    return (latest_per_key(rows, ["fact_table", "window_start"], "committed_in").drop("committed_in")
+    """Deliveries per (fact feed, hour), summed over the committed batches."""
+    return (read_batches(spark, table, HOURLY_SCHEMA).groupBy("fact_table", "window_start")
+            .agg(F.sum("deliveries").alias("deliveries"), F.sum("late_deliveries").alias("late_deliveries"))
             .orderBy("fact_table", "window_start"))
 
 

@@ -7,7 +7,8 @@ written once. On restart Spark replays the batch that was not yet marked done
 in the checkpoint with the same batch id; a batch whose folder is already
 complete is skipped, so no delivery is lost or applied twice. Reading the table
 keeps the latest row per key across all batches, which is the upsert.
-:func:`compact_table` rewrites the batches into one snapshot when they pile up.
+:func:`compact_table` folds the batches into a snapshot of the same table when they
+pile up; the stream goes on after it.
 """
 
 from __future__ import annotations
@@ -19,9 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickstar.operators.dedup import latest_per_key
 from clickstar.schema import FACT_KEY, LOAD_TIME, SCHEMAS
-
-BATCH_PREFIX = "batch="
-
+from clickstar.sources.current_table import BATCH, committed, compact_table, read_table
 
 def delivery_stream(spark: SparkSession, folder: str, fact: str, files_per_batch: int = 1) -> DataFrame:
     """A streaming DataFrame of a fact's delivery files in ``folder``, oldest files first."""
@@ -29,42 +28,18 @@ def delivery_stream(spark: SparkSession, folder: str, fact: str, files_per_batch
             .option("latestFirst", False).parquet(folder))
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def committed(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write to ``folder`` completed (its ``_SUCCESS`` marker exists)."""
-    fs, p = _fs(spark, os.path.join(folder, "_SUCCESS"))
-    return bool(fs.exists(p))
-
-
 def write_batch_once(df: DataFrame, table: str, batch_id: int) -> None:
     """Write one micro-batch's rows to ``table/batch=<id>`` unless that batch is already complete.
 
     A folder left incomplete by a failed attempt of the same batch was made by
     this writer, so it is replaced.
     """
-    folder = os.path.join(table, f"{BATCH_PREFIX}{batch_id}")
+    folder = os.path.join(table, f"{BATCH}{batch_id}")
     if committed(df.sparkSession, folder):
         return
     df.write.mode("overwrite").parquet(folder)
 
 
-def read_table(spark: SparkSession, table: str, fact: str) -> DataFrame:
-    """The current rows of a merge-on-read fact table: the latest delivery per key over all batches."""
-    rows = spark.read.schema(SCHEMAS[fact]).parquet(table).select(*SCHEMAS[fact].names)
-    return latest_per_key(rows, FACT_KEY[fact], LOAD_TIME)
-
-
-def compact_table(spark: SparkSession, table: str, fact: str, snapshot: str) -> DataFrame:
-    """Rewrite the current rows of ``table`` into a new folder ``snapshot`` (one row per key)."""
-    read_table(spark, table, fact).write.mode("errorifexists").parquet(snapshot)
-    return spark.read.schema(SCHEMAS[fact]).parquet(snapshot)
-
-
 def start_current_table(stream: DataFrame, fact: str, table: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
     """Keep the current table of ``fact`` at ``table`` up to date from a delivery stream."""

@@ -91,9 +91,9 @@ def test_late_arrival_uses_utc_load_day(spark):
 
 def test_write_quarantine_tables(spark, scratch):
     star = edge_star(spark)
-    quality.write_quarantine(spark, star, os.path.join(scratch, "clean"), os.path.join(scratch, "side"))
-    clean = spark.read.parquet(os.path.join(scratch, "clean"))
-    side = spark.read.parquet(os.path.join(scratch, "side"))
+    quality.quarantine_unmatched_clicks(spark, star, os.path.join(scratch, "out"))
+    clean = spark.read.parquet(os.path.join(scratch, "out", "clean"))
+    side = spark.read.parquet(os.path.join(scratch, "out", "quarantined"))
     assert clean.count() + side.count() == 7
     assert {r.clickfactkey for r in side.collect()} == {6, 7}
     assert "problems" in side.columns and "problems" not in clean.columns
