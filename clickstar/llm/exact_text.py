@@ -22,8 +22,12 @@ from pyspark.sql import functions as F
 
 from clickstar.session import scratch_path, write_shared
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State on disk; without preallocated files, as there are many small stores.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 ARRIVAL = "doc_id bigint, digest string, place string"
 SEEN = "digest string, keep_id bigint, place string, group_size bigint, batch bigint"
 
@@ -41,12 +45,14 @@ def arrivals(docs: DataFrame, digest=sha256) -> DataFrame:
 
 @contextmanager
 def _state_on_disk(spark: SparkSession):
-    before = spark.conf.get(STATE_STORE, None)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
+    for key, value in STATE_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.unset(STATE_STORE) if before is None else spark.conf.set(STATE_STORE, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def follow_arrivals(spark: SparkSession, feed: str, table: str, checkpoint: str, files_per_batch: int = 1000) -> None:
