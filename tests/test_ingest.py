@@ -30,7 +30,7 @@ def test_ingest_round_trip_and_rerun(spark, data_dir, scratch):
     raw = Star.of(spark, folder).table("factlinkclicks")
     assert first.count() == raw.select("clickfactkey").distinct().count()
     assert _rows(first) == _rows(second) == _rows(latest_per_key(raw, "clickfactkey"))
-    assert any(d.startswith("datekey=__HIVE_DEFAULT_PARTITION__") for d in os.listdir(os.path.join(scratch, "a")))
+    assert any(d.startswith("datekey=__HIVE_DEFAULT_PARTITION__") for d in os.listdir(os.path.join(scratch, "a", "snapshot=0")))
     # A star over the written table needs no further reduction and gives the same reports.
     shuffled = raw.orderBy(F.rand(7))
     assert _rows(ingest.current_rows(shuffled, "factlinkclicks")) == _rows(first)

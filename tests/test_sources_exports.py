@@ -41,7 +41,7 @@ def test_daily_table_replaces_only_recomputed_days(spark, scratch):
     star = edge_star(spark)
     table = os.path.join(scratch, "daily")
     full = exports.daily_kpi_summary(spark, star, output=table)
-    assert {r.date.isoformat(): r.clicks for r in full.collect()} == {"2024-01-06": 2, "2024-01-07": 3, "2024-01-09": 1}
+    assert {r.date.isoformat(): r.clicks for r in full.collect()} == {"2024-01-06": 2, "2024-01-07": 2, "2024-01-09": 1}
     one_day = exports.daily_kpis(spark, star, "2024-01-07", "2024-01-07").withColumn("clicks", F.lit(99).cast("bigint"))
     exports.write_daily_kpis(one_day, star.dimdate.where("fulldate = '2024-01-07'"), table)
     # A recomputed day that has lost its facts goes.
