@@ -90,7 +90,19 @@ def _pieces(spark: SparkSession, path: str) -> DataFrame:
         "ends_run", F.when(F.col("reach") == F.col("size"), 0).otherwise(1).cast("bigint"))
 
 
-def _placed(pieces: DataFrame, keep: list[str]) -> DataFrame:
+def _shares(spark: SparkSession, pieces: DataFrame) -> DataFrame:
+    """Per task's share of a file: the bytes and runs that come before it in that file.
+
+    Written out, so that its size is known and joins with it need not move the pieces.
+    """
+    before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    totals = pieces.groupBy("file", "block").agg(F.sum("size").alias("bytes"), F.sum("ends_run").alias("runs"))
+    return write_shared(totals.select(
+        "file", "block", F.coalesce(F.sum("bytes").over(before), F.lit(0)).alias("bytes_before"),
+        F.coalesce(F.sum("runs").over(before), F.lit(0)).alias("runs_before")), spark, "file-shares")
+
+
+def _placed(pieces: DataFrame, shares: DataFrame, keep: list[str]) -> DataFrame:
     """``pieces`` with their offset ``at`` in the file and the number of their ``run``.
 
     A task numbers its own pieces as they come; the totals of the shares before
@@ -110,23 +122,19 @@ def _placed(pieces: DataFrame, keep: list[str]) -> DataFrame:
 
     own = pieces.select("file", "block", "size", "ends_run", *keep)
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in own.schema.fields)
-    before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    shares = pieces.groupBy("file", "block").agg(F.sum("size").alias("bytes"), F.sum("ends_run").alias("runs"))
-    shares = shares.select("file", "block", F.coalesce(F.sum("bytes").over(before), F.lit(0)).alias("bytes_before"),
-                           F.coalesce(F.sum("runs").over(before), F.lit(0)).alias("runs_before"))
     return own.mapInArrow(run, schema + ", at bigint, run bigint").join(shares, ["file", "block"]).select(
         "file", "size", "ends_run", *keep, (F.col("at") + F.col("bytes_before")).alias("at"),
         (F.col("run") + F.col("runs_before")).alias("run"))
 
 
-def _reachable_runs(spark: SparkSession, pieces: DataFrame) -> DataFrame:
+def _reachable_runs(spark: SparkSession, pieces: DataFrame, shares: DataFrame) -> DataFrame:
     """``(file, run, entry)``: runs on the chain that starts with each file, and the offset where it enters them."""
-    placed = _placed(pieces, ["reach"])
+    placed = _placed(pieces, shares, ["reach"])
     ends = write_shared(placed.where("ends_run = 1 AND reach IS NOT NULL").select(
         "file", "run", (F.col("at") + F.col("reach")).alias("entry")), spark, "run-ends")
     jumps = write_shared(ends.join(placed.select("file", F.col("run").alias("next_run"), F.col("at").alias("entry")),
                                    ["file", "entry"]).select("file", "run", "next_run", "entry"), spark, "jumps")
-    reached = pieces.select("file").distinct().select("file", F.lit(0).cast("bigint").alias("run"),
+    reached = shares.select("file").distinct().select("file", F.lit(0).cast("bigint").alias("run"),
                                                      F.lit(0).cast("bigint").alias("entry"))
     reached = write_shared(reached, spark, "reached")
     known = 0
@@ -156,8 +164,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     stated end is not the start of another one, nothing in that file is read.
     """
     pieces = _pieces(spark, path)
-    runs = _reachable_runs(spark, pieces)
-    placed = _placed(pieces, ["reach", "header", "value"])
+    shares = _shares(spark, pieces)
+    runs = _reachable_runs(spark, pieces, shares)
+    placed = _placed(pieces, shares, ["reach", "header", "value"])
     records = placed.join(runs, ["file", "run"]).where("at >= entry AND reach IS NOT NULL")
     content = F.substring(F.col("value").cast("binary"), F.octet_length("header") + len(RECORD_END) + 1,
                           (F.col("reach") - F.octet_length("header") - len(RECORD_END) - len(CUT)).cast("int"))
