@@ -12,9 +12,10 @@ then rounded into whole copies.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from clickstar.operators.ranking import dense_positions
 from clickstar.session import write_shared
@@ -68,20 +69,45 @@ def balanced_rate(size: Column, target: Column) -> Column:
     return F.when((size > 0) & (target > 0), F.exp(dual)).otherwise(F.lit(0.0))
 
 
+def rounded_copies(sizes: np.ndarray, rate: float) -> np.ndarray:
+    """Whole copies of documents that should each be taken ``rate`` times; ``sizes`` in descending order.
+
+    Every document gets the whole part of the rate, and one copy more whenever
+    that brings the words taken so far nearer to the words owed. What a long
+    document leaves open, the shorter ones after it make up for.
+    """
+    whole = int(np.floor(rate + 1e-9))
+    part, owed = max(rate - whole, 0.0), 0.0
+    copies = np.where(sizes > 0, whole, 0)
+    if part > 1e-9:
+        for i, size in enumerate(sizes.tolist()):
+            owed += part * size
+            if size and 2 * owed >= size:
+                copies[i] += 1
+                owed -= size
+    return copies
+
+
+def _round_group(group: pa.Table) -> pa.Table:
+    group = group.sort_by([("size", "descending"), ("draw", "ascending"), ("doc_id", "ascending")])
+    copies = rounded_copies(group["size"].to_numpy(), group["rate"][0].as_py())
+    return group.select(["doc_id", "source", "size", "source_size", "target"]).append_column(
+        "copies", pa.array(copies, pa.int64()))
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, weights=(5, 2, 1), most: float = 3.0) -> DataFrame:
     """``(doc_id, source, size, source_size, target, copies, taken)`` for every row of ``docs(doc_id, text, source)``.
 
     ``size`` counts words, ``copies`` is how often the mix takes the document and
-    ``taken`` the words that gives. A rate r becomes floor(r) copies for every
-    document and one more for an evenly spaced share of them: within groups of a
-    source's rows sorted by size, so that the extra copies carry their share of
-    the words too. Groups hold about 2,000 rows and are drawn by doc_id hash, so
-    a source of any size is rounded by many tasks and reruns agree.
+    ``taken`` the words that gives. A document's copies are its source's rate,
+    rounded up or down so that the words taken come near the target. Rows are
+    rounded in groups of about 2,000 of one source, drawn by doc_id hash, so a
+    source of any size is rounded by many tasks and reruns agree.
 
     A NULL source is a source of its own. Documents without words give none.
     Repeated rows count each; an empty table gives an empty one.
     """
-    sized = write_shared(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "source",
+    sized = write_shared(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("source").cast("string"),
                                      word_count(F.col("text")).alias("size")), spark, "document-sizes")
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("rows"))
     targets = target_words(spark, totals.select("source", "source_size"), weights, most)
@@ -90,14 +116,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, weights=(5, 2, 1), most: f
         .select(F.col("source").alias("of"), "source_size", "target",
                 balanced_rate(F.col("source_size"), F.col("target")).alias("rate"),
                 F.ceil(F.col("rows") / ROWS_ROUNDED_TOGETHER).alias("groups")), spark, "source-rates")
-    joined = sized.join(rates, F.col("source").eqNullSafe(F.col("of"))).drop("of")
-    group = F.pmod(F.xxhash64("doc_id"), F.col("groups"))
-    order = Window.partitionBy("source", group).orderBy("size", F.xxhash64("doc_id", F.lit(1)), "doc_id")
-    place = F.row_number().over(order)
-    whole = F.floor(F.col("rate") + 1e-9)
-    part = F.greatest(F.col("rate") - whole, F.lit(0.0))
-    start = F.pmod(F.xxhash64("source", group), F.lit(997)) / F.lit(997.0)
-    extra = F.floor(place * part + start) - F.floor((place - 1) * part + start)
-    copies = F.when(F.col("size") > 0, F.least(whole + extra, F.ceil(F.lit(most)))).otherwise(F.lit(0)).cast("bigint")
-    return joined.withColumn("copies", copies).select(
-        "doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
+    joined = sized.join(rates, F.col("source").eqNullSafe(F.col("of"))).select(
+        "doc_id", "source", "size", "source_size", "target", "rate", F.xxhash64("doc_id", F.lit(1)).alias("draw"),
+        F.pmod(F.xxhash64("doc_id"), F.col("groups")).alias("part"))
+    return joined.groupBy("source", "part").applyInArrow(
+        _round_group, "doc_id bigint, source string, size bigint, source_size bigint, target double, copies bigint"
+    ).withColumn("taken", F.col("copies") * F.col("size"))

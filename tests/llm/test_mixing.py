@@ -3,6 +3,7 @@
 import os
 import re
 
+import numpy as np
 import pytest
 
 from clickstar.llm import mixing
@@ -43,12 +44,20 @@ def test_mix_comes_near_its_targets(spark, data_dir):
         taken[r["source"]] = taken.get(r["source"], 0) + r["taken"]
         target[r["source"]] = r["target"]
         largest[r["source"]] = max(largest.get(r["source"], 0), r["size"])
-    assert all(abs(taken[s] - target[s]) <= max(0.02 * target[s], largest[s]) for s in taken)
+    assert all(abs(taken[s] - target[s]) <= max(0.02 * target[s], largest[s] / 10) for s in taken)
     texts = {r["doc_id"]: r["text"] for r in docs.select("doc_id", "text").limit(200).collect()}
     sizes = {r["doc_id"]: r["size"] for r in rows}
     assert all(sizes[i] == len(re.findall(r"[^\x20\x09-\x0D]+", t)) for i, t in texts.items())
 
 
+@pytest.mark.parametrize("rate", [0.0, 0.3, 1.0, 1.37, 2.999, 3.0])
+def test_short_documents_make_up_for_long_ones(rate):
+    sizes = np.array([5000, 900, *range(400, 0, -4), 0, 0])
+    copies = mixing.rounded_copies(sizes, rate)
+    assert abs((copies * sizes).sum() - rate * sizes.sum()) <= max(10, 0.001 * rate * sizes.sum())
+    assert ((copies == np.floor(rate)) | (copies == np.ceil(rate)) | (sizes == 0)).all() and not copies[-2:].any()
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, None, 1), (2, "", "a", 1), (3, "one two", None, 1), (3, "one two", None, 1), (4, "w " * 200_000, "a", 1)],
                                  "doc_id int, text string, source string, size int")
