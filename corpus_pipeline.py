@@ -2,6 +2,10 @@
 
 Each stage works on all documents the one before it kept. Its result is written
 as Parquet and read again, so a lost executor costs at most the current stage.
+
+Documents are told apart by doc_id. A row repeated with the same doc_id and text
+is a copy like any other. Rows without a doc_id cannot be named by a stage that
+drops documents, so they stay.
 """
 
 from __future__ import annotations
@@ -25,8 +29,14 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def first_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group with identical text."""
-    dropped = exact_text.exact_duplicates(spark, docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    found = write_shared(exact_text.exact_duplicates(spark, docs).select("doc_id", "kept"), spark, "exact-copies")
+    kept = docs.join(found.where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    repeated = write_shared(found.where("kept").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+                            .select("doc_id"), spark, "repeated-rows")
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(once)
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -38,9 +48,10 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that each source has its share of the words."""
-    taken = mixing.mix_sources(spark, docs).where("copies > 0").select("doc_id", "copies")
-    return docs.join(taken, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(
-        *docs.columns)
+    taken = mixing.mix_sources(spark, docs).groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("copies").alias("copies"))
+    rows = docs.select(F.col("doc_id").alias("id"), F.struct(*docs.columns).alias("row"))
+    return (rows.join(taken.where("copies > 0"), F.col("id").eqNullSafe(F.col("taken_id")))
+            .select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
