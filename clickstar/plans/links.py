@@ -104,7 +104,8 @@ def links_performance_envelope(spark, source, link_type=None, start_date=None, e
     items = links_performance(spark, star, link_type, start_date, end_date, page, size)
     items = positioned(items, [F.col("total_clicks").desc(), F.col("linkkey").asc_nulls_last()])
     if start_date is not None and end_date is not None:
-        active = _windowed(star, start_date, end_date).select("linkkey")
+        # One row per link, so that a hot link's clicks never meet in one task of the join.
+        active = _windowed(star, start_date, end_date).select("linkkey").distinct()
         members = _links_of_type(star, link_type).join(active, "linkkey", "left_semi")
     else:
         members = _links_of_type(star, link_type)

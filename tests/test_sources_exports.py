@@ -3,6 +3,7 @@
 import os
 import uuid
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -27,6 +28,21 @@ def test_jdbc_round_trip(spark, scratch):
         assert sorted(map(tuple, copied.table(name).collect())) == sorted(map(tuple, star.table(name).collect()))
 
 
+def test_day_ranges_hold_equal_shares_of_two_years():
+    days = [((2023 + m // 12) * 10000 + (m % 12 + 1) * 100 + d, 10 + d % 3) for m in range(24) for d in range(1, 29)]
+    ranges = jdbc.day_ranges([*days, (None, 50)], 8)
+    assert len(ranges) == 9
+    sizes = [0] * 9
+    for day, n in [*days, (20221231, 0), (20250101, 0)]:
+        hits = duckdb.execute("SELECT " + ", ".join(ranges) + " FROM (SELECT ?::INT AS datekey)", [day]).fetchone()
+        hits = [i for i, hit in enumerate(hits) if hit]
+        assert len(hits) == 1
+        sizes[hits[0]] += n
+    total = sum(sizes)
+    assert sizes[-1] == 0 and all(0.9 * total / 8 < n < 1.1 * total / 8 for n in sizes[:-1])
+    assert jdbc.day_ranges([], 8) == jdbc.day_ranges([(20240101, 5)], 8) == ['"datekey" IS NOT NULL', '"datekey" IS NULL']
+
+
 def test_kpi_json_keeps_nulls(spark, scratch):
     out = os.path.join(scratch, "kpis")
     got = {r.kpi: (r.value, r.label) for r in exports.kpi_json_export(
