@@ -7,10 +7,10 @@ from collections import Counter
 
 import duckdb
 
-from clickstar.plans import audience, campaigns, exports, ingest, links, overview, pages, products, quality
+from clickstar.plans import audience, campaigns, changes, exports, ingest, links, overview, pages, products, quality
 from clickstar.sources import preview
 
-MODULES = [overview, campaigns, links, pages, audience, products, quality, exports, ingest, preview]
+MODULES = [overview, campaigns, links, pages, audience, products, quality, exports, ingest, preview, changes]
 
 
 def stated_reports():
