@@ -22,8 +22,9 @@ from pyspark.sql.window import Window
 
 from clickstar.session import write_shared
 
-VERSION = "WARC/1.0\r\n"
+VERSION = "WARC/1.0"
 RECORD_END = "\r\n\r\n"
+# Without the line break that follows it, a mark can't overlap another one, so none hides a record's beginning.
 CUT = RECORD_END + VERSION
 PAGE_ID = "urn:page:"
 # RFC 4648 base32 digits, and the digits that Spark's conv() writes for the same values.
@@ -59,7 +60,7 @@ def write_archives(spark: SparkSession, pages: DataFrame, path: str, date: str =
     address = F.replace(F.replace(F.col("url"), F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
     record = F.concat(
-        F.lit(VERSION), line("WARC-Type", F.when(revisit, F.lit("revisit")).otherwise(F.lit("response"))),
+        F.lit(VERSION + "\r\n"), line("WARC-Type", F.when(revisit, F.lit("revisit")).otherwise(F.lit("response"))),
         line("WARC-Record-ID", F.concat(F.lit(f"<{PAGE_ID}"), F.col("page_id").cast("string"), F.lit(">"))),
         line("WARC-Date", F.lit(date)), F.coalesce(line("WARC-Target-URI", address), F.lit("")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
@@ -75,15 +76,16 @@ def _pieces(spark: SparkSession, path: str) -> DataFrame:
 
     ``size`` is the distance to the next piece, ``header`` the text up to the
     first blank line, ``reach`` the bytes the record says it takes (NULL if the
-    piece does not begin like a record). ``ends_run`` is 1 unless the next piece
-    begins just where the record ends.
+    piece does not begin like a record). A header without a blank line was cut
+    there, as its payload begins with a record mark. ``ends_run`` is 1 unless the
+    next piece begins just where the record ends.
     """
     rows = spark.read.option("lineSep", CUT).text(path).select(
-        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
-        F.regexp_replace("value", "^" + VERSION, "").alias("value"))
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), "value")
     header = F.substring_index("value", RECORD_END, 1)
     length = F.regexp_extract(header, r"(?im)^content-length:[ \t]*(\d{1,15})[ \t]*\r?$", 1)
-    reach = F.when((length != "") & (F.octet_length(header) < F.octet_length("value")),
+    begins = F.startswith("value", F.lit("\r\n")) | F.startswith("value", F.lit(VERSION + "\r\n"))
+    reach = F.when(begins & (length != ""),
                    F.octet_length(header) + len(RECORD_END) + length.cast("bigint") + len(CUT))
     return rows.select("file", "block", (F.octet_length("value") + len(CUT)).cast("bigint").alias("size"),
                        reach.alias("reach"), header.alias("header"), "value").withColumn(
@@ -170,7 +172,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     records = placed.join(runs, ["file", "run"]).where("at >= entry AND reach IS NOT NULL")
     content = F.substring(F.col("value").cast("binary"), F.octet_length("header") + len(RECORD_END) + 1,
                           (F.col("reach") - F.octet_length("header") - len(RECORD_END) - len(CUT)).cast("int"))
-    fields = ["file", "at", F.lower(_field("WARC-Type")).alias("record_type"), _field("WARC-Record-ID").alias("record_id"),
+    # Pieces begin behind the version, except for a file's first one.
+    fields = ["file", F.greatest(F.col("at") - len(VERSION), F.lit(0)).alias("at"), F.lower(_field("WARC-Type")).alias("record_type"), _field("WARC-Record-ID").alias("record_id"),
               _field("WARC-Refers-To").alias("refers_to"), _field("WARC-Target-URI").alias("url"),
               _field("WARC-Payload-Digest").alias("digest"), content.alias("payload")]
     cut = records.where("reach > size").select("file", F.col("at").alias("start"), "reach", "header")
@@ -180,7 +183,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     parts = placed.select("file", "at", "value").join(cut, "file").where("at >= start AND at < start + reach")
     joined = parts.groupBy("file", F.col("start").alias("at"), "reach", "header").agg(
         F.array_sort(F.collect_list(F.struct(F.col("at").alias("place"), "value"))).alias("parts"))
-    return whole.unionByName(joined.withColumn("value", F.array_join("parts.value", CUT)).select(*fields))
+    joined = joined.withColumn("value", F.array_join("parts.value", CUT))
+    return whole.unionByName(joined.where(F.octet_length("value") > F.octet_length("header")).select(*fields))
 
 
 def page_of(record_id: Column) -> Column:

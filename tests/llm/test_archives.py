@@ -11,7 +11,8 @@ from clickstar.llm import archives
 # Made-up pages; some payloads imitate archive records, with a false length or a right one.
 FAKE = "WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:77>\r\nContent-Length: {}\r\n\r\n"
 HTML = [None, "", "<p>é</p>", "x\r\n\r\n" + FAKE.format(5) + "hello\r\n\r\nrest", "y\r\n\r\n" + FAKE.format(10 ** 6),
-        "\r\n\r\nWARC/1.0\r\n", "\r\n\r\n" * 3, "z" * 200_000, "a\r\n\r\n" + FAKE.format(3) + "abc", "<p>é</p>", "tail\r\n"]
+        "\r\n\r\nWARC/1.0\r\n", "\r\n\r\n" * 3, "z" * 200_000, "a\r\n\r\n" + FAKE.format(3) + "abc", "<p>é</p>", "tail\r\n",
+        FAKE.format(3) + "abc", "WARC/1.0\r\n", "WARC/1.0\r\n" * 2 + "b", "WARC/1.0", "c\r\n\r\nWARC/1.0", "WARC/1.0\r\n\r\nWARC/1.0\r\n"]
 
 
 def sha1(html):
@@ -40,8 +41,12 @@ def test_round_trip(spark, scratch, splits, files):
     want = sorted((i, len((h or "").encode()), sha1(h), "response" if last[h or ""] == i else "revisit",
                    None if last[h or ""] == i else last[h or ""]) for i, _, h in rows)
     assert sorted(map(tuple, archives.archived_pages(spark, path).collect())) == want
-    texts = {archives_id(r["record_id"]): (r["url"], r["payload"].decode()) for r in archives.read_archives(spark, path).collect()
-             if r["record_type"] == "response"}
+    read = archives.read_archives(spark, path).collect()
+    for r in read:
+        with open(r["file"].removeprefix("file:"), "rb") as file:
+            file.seek(r["at"])
+            assert file.read(21) == b"WARC/1.0\r\nWARC-Type: "
+    texts = {archives_id(r["record_id"]): (r["url"], r["payload"].decode()) for r in read if r["record_type"] == "response"}
     assert texts == {i: (u and u.replace("\n", "%0A"), h or "") for i, u, h in rows if last[h or ""] == i}
 
 
