@@ -27,6 +27,7 @@ RECORD_END = "\r\n\r\n"
 # Without the line break that follows it, a mark can't overlap another one, so none hides a record's beginning.
 CUT = RECORD_END + VERSION
 PAGE_ID = "urn:page:"
+NO_PAGE = "none"
 # RFC 4648 base32 digits, and the digits that Spark's conv() writes for the same values.
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 CONV32 = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
@@ -46,22 +47,25 @@ def write_archives(spark: SparkSession, pages: DataFrame, path: str, date: str =
     Of the rows whose payloads are equal and at least ``revisit_from`` bytes
     long, the one with the largest page_id becomes a response and the others
     become revisits of it, without payload. A NULL html is an empty payload; a
-    NULL url leaves out the address. Line breaks in a url are written as %0D
-    and %0A.
+    NULL url leaves out the address. A row with a NULL page_id gets a record
+    name without a number and is read back with a NULL page_id; others never
+    refer to it. Line breaks in a url are written as %0D and %0A.
     """
     payload = F.coalesce(F.col("html").cast("string"), F.lit(""))
     rows = pages.select(F.col("page_id").cast("bigint").alias("page_id"), F.col("url").cast("string").alias("url"),
                         payload.alias("payload")).withColumn("digest", base32_sha1(F.col("payload").cast("binary")))
     repeated = (rows.where(F.octet_length("payload") >= revisit_from).groupBy("digest")
                 .agg(F.max("page_id").alias("original"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
-    rows = rows.join(repeated, "digest", "left")
-    revisit = F.coalesce(F.col("original") != F.col("page_id"), F.lit(False))
+    # Written out, so that its size is known and the join need not move payloads if few are repeated.
+    rows = rows.join(write_shared(repeated, spark, "repeated-payloads"), "digest", "left")
+    revisit = F.col("original").isNotNull() & ~F.col("original").eqNullSafe(F.col("page_id"))
     body = F.when(revisit, F.lit("")).otherwise(F.col("payload"))
     address = F.replace(F.replace(F.col("url"), F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
     record = F.concat(
         F.lit(VERSION + "\r\n"), line("WARC-Type", F.when(revisit, F.lit("revisit")).otherwise(F.lit("response"))),
-        line("WARC-Record-ID", F.concat(F.lit(f"<{PAGE_ID}"), F.col("page_id").cast("string"), F.lit(">"))),
+        line("WARC-Record-ID", F.concat(F.lit(f"<{PAGE_ID}"), F.coalesce(F.col("page_id").cast("string"), F.lit(NO_PAGE)),
+                                         F.lit(">"))),
         line("WARC-Date", F.lit(date)), F.coalesce(line("WARC-Target-URI", address), F.lit("")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
         F.when(revisit, line("WARC-Refers-To", F.concat(F.lit(f"<{PAGE_ID}"), F.col("original").cast("string"),
@@ -188,7 +192,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
 
 def page_of(record_id: Column) -> Column:
-    """The page_id that :func:`write_archives` put into a record's name."""
+    """The page_id that :func:`write_archives` put into a record's name, or NULL."""
     return F.regexp_extract(record_id, rf"^<{PAGE_ID}(-?\d+)>$", 1).try_cast("bigint")
 
 

@@ -61,6 +61,16 @@ def test_short_payloads_are_all_responses(spark, scratch):
     assert got == {1: "response", 2: "response", 3: "revisit", 4: "response"}
 
 
+def test_pages_without_page_id(spark, scratch):
+    rows = [(1, "u", "a"), (None, "u", "b"), (None, None, "c"), (None, "u", "c"), (2, "u", "a"), (None, "u", "a"), (3, "u", None)]
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string").coalesce(1)
+    archives.write_archives(spark, pages, os.path.join(scratch, "w"))
+    got = [(r["page_id"], r["payload_digest"], r["record_type"], r["refers_to"])
+           for r in archives.archived_pages(spark, os.path.join(scratch, "w")).collect()]
+    want = [(i, sha1(h), "revisit" if h == "a" and i != 2 else "response", 2 if h == "a" and i != 2 else None) for i, _, h in rows]
+    assert sorted(got, key=str) == sorted(want, key=str)
+
+
 def test_no_pages(spark, scratch):
     pages = spark.createDataFrame([], "page_id int, url string, html string, value string")
     archives.write_archives(spark, pages, os.path.join(scratch, "w"))
