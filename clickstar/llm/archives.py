@@ -24,10 +24,14 @@ from clickstar.session import write_shared
 
 VERSION = "WARC/1.0"
 RECORD_END = "\r\n\r\n"
-# Without the line break that follows it, a mark can't overlap another one, so none hides a record's beginning.
-CUT = RECORD_END + VERSION
+# Its first character occurs nowhere else in it, so a mark is found whatever comes before it, even where a task's share
+# of a file or a read buffer ends. The rest of a record's end, UNCUT, stays with the piece before the mark.
+CUT = "\n" + VERSION
+UNCUT = RECORD_END.removesuffix("\n")
 PAGE_ID = "urn:page:"
 NO_PAGE = "none"
+# Payloads that hold record marks are put together again within stretches of this many bytes.
+STRETCH = 1 << 20
 # RFC 4648 base32 digits, and the digits that Spark's conv() writes for the same values.
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 CONV32 = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
@@ -86,11 +90,11 @@ def _pieces(spark: SparkSession, path: str) -> DataFrame:
     """
     rows = spark.read.option("lineSep", CUT).text(path).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), "value")
-    header = F.substring_index("value", RECORD_END, 1)
+    header = F.substring_index(F.concat("value", F.lit("\n")), RECORD_END, 1)
     length = F.regexp_extract(header, r"(?im)^content-length:[ \t]*(\d{1,15})[ \t]*\r?$", 1)
     begins = F.startswith("value", F.lit("\r\n")) | F.startswith("value", F.lit(VERSION + "\r\n"))
     reach = F.when(begins & (length != ""),
-                   F.octet_length(header) + len(RECORD_END) + length.cast("bigint") + len(CUT))
+                   F.octet_length(header) + len(RECORD_END) + length.cast("bigint") + len(UNCUT + CUT))
     return rows.select("file", "block", (F.octet_length("value") + len(CUT)).cast("bigint").alias("size"),
                        reach.alias("reach"), header.alias("header"), "value").withColumn(
         "ends_run", F.when(F.col("reach") == F.col("size"), 0).otherwise(1).cast("bigint"))
@@ -165,9 +169,10 @@ def _field(name: str) -> Column:
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """The records of the WARC files under ``path``, verified from the start of each file.
 
-    Returns ``(file, at, record_type, record_id, refers_to, url, digest,
-    payload)``; ``at`` is the record's offset. Behind a damaged record, whose
-    stated end is not the start of another one, nothing in that file is read.
+    Returns ``(file, at, bytes, record_type, record_id, refers_to, url, digest,
+    payload)``; ``at`` is the record's offset and ``bytes`` its length in the
+    file. Behind a damaged record, whose stated end is not the start of another
+    one, nothing in that file is read.
     """
     pieces = _pieces(spark, path)
     shares = _shares(spark, pieces)
@@ -175,16 +180,20 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     placed = _placed(pieces, shares, ["reach", "header", "value"])
     records = placed.join(runs, ["file", "run"]).where("at >= entry AND reach IS NOT NULL")
     content = F.substring(F.col("value").cast("binary"), F.octet_length("header") + len(RECORD_END) + 1,
-                          (F.col("reach") - F.octet_length("header") - len(RECORD_END) - len(CUT)).cast("int"))
+                          (F.col("reach") - F.octet_length("header") - len(RECORD_END) - len(UNCUT + CUT)).cast("int"))
     # Pieces begin behind the version, except for a file's first one.
-    fields = ["file", F.greatest(F.col("at") - len(VERSION), F.lit(0)).alias("at"), F.lower(_field("WARC-Type")).alias("record_type"), _field("WARC-Record-ID").alias("record_id"),
+    start = F.greatest(F.col("at") - len(VERSION), F.lit(0))
+    fields = ["file", start.alias("at"), (F.col("at") + F.col("reach") - len(VERSION) - start).alias("bytes"),
+              F.lower(_field("WARC-Type")).alias("record_type"), _field("WARC-Record-ID").alias("record_id"),
               _field("WARC-Refers-To").alias("refers_to"), _field("WARC-Target-URI").alias("url"),
               _field("WARC-Payload-Digest").alias("digest"), content.alias("payload")]
     cut = records.where("reach > size").select("file", F.col("at").alias("start"), "reach", "header")
     whole = records.where("reach <= size").select(*fields)
     if cut.isEmpty():
         return whole
-    parts = placed.select("file", "at", "value").join(cut, "file").where("at >= start AND at < start + reach")
+    stretches = cut.withColumn("stretch", F.explode(F.expr(f"sequence(start div {STRETCH}, (start + reach) div {STRETCH})")))
+    parts = placed.select("file", "at", "value", F.expr(f"at div {STRETCH}").alias("stretch")).join(
+        stretches, ["file", "stretch"]).where("at >= start AND at < start + reach")
     joined = parts.groupBy("file", F.col("start").alias("at"), "reach", "header").agg(
         F.array_sort(F.collect_list(F.struct(F.col("at").alias("place"), "value"))).alias("parts"))
     joined = joined.withColumn("value", F.array_join("parts.value", CUT))
@@ -196,17 +205,36 @@ def page_of(record_id: Column) -> Column:
     return F.regexp_extract(record_id, rf"^<{PAGE_ID}(-?\d+)>$", 1).try_cast("bigint")
 
 
-def archived_pages(spark: SparkSession, path: str) -> DataFrame:
+def _check_whole(spark: SparkSession, path: str, read: DataFrame) -> None:
+    """Raise an error if the records ``read`` don't fill the files under ``path``."""
+    there = spark.read.format("binaryFile").load(path).select(F.col("path").alias("file"), "length")
+    found = read.groupBy("file").agg(F.sum("bytes").alias("bytes"))
+    short = there.join(found, "file", "left").where("length > 0 AND NOT length <=> bytes").first()
+    if short:
+        raise RuntimeError(f"records fill {short['bytes'] or 0} of {short['length']} bytes of {short['file']}")
+
+
+def archived_pages(spark: SparkSession, path: str, whole: bool = False) -> DataFrame:
     """One row per archived page: ``(page_id, payload_bytes, payload_digest, record_type, refers_to)``.
 
     Length and digest are measured on the payload as read; a revisit has those
-    of the response it refers to.
+    of the response it refers to. Each record gives one row, also where pages
+    were written repeatedly or several share a page_id. With ``whole``, a file
+    with bytes that belong to no record is an error.
     """
     read = write_shared(read_archives(spark, path).select(
-        page_of(F.col("record_id")).alias("page_id"), F.octet_length("payload").cast("bigint").alias("payload_bytes"),
+        "file", "bytes", page_of(F.col("record_id")).alias("page_id"),
+        F.octet_length("payload").cast("bigint").alias("payload_bytes"),
         base32_sha1(F.col("payload")).alias("payload_digest"), "record_type",
-        page_of(F.col("refers_to")).alias("refers_to")), spark, "records")
-    responses = read.where("record_type = 'response'")
-    original = responses.select(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest")
-    revisits = read.where("record_type = 'revisit'").drop("payload_bytes", "payload_digest").join(original, "refers_to")
-    return responses.unionByName(revisits.select(*responses.columns))
+        page_of(F.col("refers_to")).alias("refers_to"), F.substring_index("digest", ":", -1).alias("stated")),
+        spark, "records")
+    if whole:
+        _check_whole(spark, path, read)
+    pages = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    responses = read.where("record_type = 'response'").select(*pages)
+    original = responses.select(F.col("page_id").alias("refers_to"), "payload_bytes",
+                                "payload_digest").dropDuplicates(["refers_to", "payload_digest"])
+    revisits = read.where("record_type = 'revisit'").select(
+        "page_id", "record_type", "refers_to", F.col("stated").alias("payload_digest")).join(
+        original, ["refers_to", "payload_digest"])
+    return responses.unionByName(revisits.select(*pages))

@@ -53,7 +53,7 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages to web archives, read those back and describe each page's record."""
     path = scratch_path(spark, "archives")
     archives.write_archives(spark, _table(spark, folder, "pages"), path)
-    return archives.archived_pages(spark, path)
+    return archives.archived_pages(spark, path, whole=True)
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ import hashlib
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickstar.llm import archives
 
@@ -84,3 +85,30 @@ def test_nothing_is_read_behind_damage(spark, scratch):
         file.write(record.format(1, 3) + record.format(2, 4) + record.format(3, 3))  # the second one is deliberately corrupted
     got = [r["page_id"] for r in archives.archived_pages(spark, os.path.join(scratch, "a.warc")).collect()]
     assert 1 in got and 3 not in got
+
+
+def test_a_damaged_file_is_an_error_where_all_of_it_is_needed(spark, scratch):
+    os.makedirs(scratch, exist_ok=True)
+    record = "WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:{}>\r\nContent-Length: {}\r\n\r\nabc\r\n\r\n"
+    with open(os.path.join(scratch, "a.warc"), "w", newline="") as file:
+        file.write(record.format(1, 3) + record.format(2, 4) + record.format(3, 3))  # the second one is deliberately corrupted
+    with pytest.raises(RuntimeError, match="a.warc"):
+        archives.archived_pages(spark, os.path.join(scratch, "a.warc"), whole=True)
+
+
+def test_repeated_rows_and_page_ids(spark, scratch):
+    rows = [(1, "u", "a"), (5, "u", "a"), (5, "u", "a"), (5, "u", "b"), (2, "u", "b"), (2, "u", "b")]
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string").coalesce(1)
+    archives.write_archives(spark, pages, os.path.join(scratch, "w"))
+    got = sorted((r["page_id"], r["payload_digest"], r["record_type"], r["refers_to"])
+                 for r in archives.archived_pages(spark, os.path.join(scratch, "w"), whole=True).collect())
+    want = sorted((i, sha1(h), "response" if i == 5 else "revisit", None if i == 5 else 5) for i, _, h in rows)
+    assert got == want
+
+
+def test_many_empty_pages_at_usual_settings(spark, scratch):
+    html = F.when(F.col("id") % 2 == 0, F.lit("")).otherwise(F.repeat(F.lit("p\r\n"), (F.col("id") * 7919 % 97).cast("int")))
+    pages = spark.range(40_000).select(F.col("id").alias("page_id"), F.concat(F.lit("http://h/"), "id").alias("url"), html.alias("html"))
+    archives.write_archives(spark, pages.coalesce(1), os.path.join(scratch, "w"), revisit_from=1 << 30)
+    read = archives.archived_pages(spark, os.path.join(scratch, "w"), whole=True)
+    assert read.agg(F.count("*"), F.count_distinct("page_id")).first() == (40_000, 40_000)
