@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickstar.llm import archives, embeddings, exact_text, language, licenses, mixing, near_text, packing, urls
+from clickstar.llm import (alignment, archives, embeddings, exact_text, language, licenses, mixing, near_text, packing,
+                           subwords, target_draw, urls)
 from clickstar.session import scratch_path
 
 
@@ -81,3 +82,24 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """The rule that fits each page's address and whether it lets the page in."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return urls.judge_urls(spark, _table(spark, folder, "pages"), rules)
+
+
+def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids under the piece model, and of the text that they decode to."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    coded = subwords.decode_ids(subwords.encode_texts(docs).select("doc_id", "ids"))
+    return coded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw a tenth of the documents by likeness to the benchmark texts."""
+    return target_draw.draw_like(spark, _table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of the byte-level and the piece tokenizer match in each document."""
+    found = alignment.align_texts(_table(spark, folder, "documents"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return alignment.count_links(spark, found.withColumn("groups_sha256", digest).drop("groups"))
