@@ -90,3 +90,16 @@ def click_measures(prefix: str = "") -> list[Column]:
 def member_totals(fact: DataFrame, key: str) -> DataFrame:
     """``(key, clicks, atc_clicks, value_sum)`` per member, the partial aggregate of every leaderboard."""
     return fact.groupBy(key).agg(*click_measures())
+
+
+def by_groupings(fact: DataFrame, groupings: dict[str, tuple[str, ...]], measures: list[Column]) -> DataFrame:
+    """``measures`` under several groupings from one pass over ``fact``.
+
+    ``grouping`` names each row's grouping; keys that it does not use are NULL.
+    """
+    keys = [*dict.fromkeys(k for used in groupings.values() for k in used)]
+    # The level of a row has a bit for each key, the last key's being the lowest, that is 1 where the key is not used.
+    levels = {name: sum(1 << i for i, k in enumerate(reversed(keys)) if k not in used) for name, used in groupings.items()}
+    rows = fact.groupingSets([[*used] for used in groupings.values()], *keys).agg(F.grouping_id(*keys).alias("_level"), *measures)
+    name = F.coalesce(*[F.when(F.col("_level") == n, F.lit(k)) for k, n in levels.items()])
+    return rows.withColumn("grouping", name).drop("_level")

@@ -7,10 +7,12 @@ from collections import Counter
 
 import duckdb
 
-from clickstar.plans import audience, campaigns, changes, exports, ingest, links, overview, pages, products, quality
+from clickstar.plans import (aggregates, audience, campaigns, changes, exports, history, ingest, labels, links, overview, pages,
+                             products, profiles, quality, serving)
 from clickstar.sources import preview
 
-MODULES = [overview, campaigns, links, pages, audience, products, quality, exports, ingest, preview, changes]
+MODULES = [overview, campaigns, links, pages, audience, products, quality, exports, ingest, preview, changes, aggregates, labels,
+           serving, history, profiles]
 
 
 def stated_reports():
