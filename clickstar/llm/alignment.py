@@ -25,11 +25,13 @@ from clickstar.session import write_shared
 
 FIRST_FILE = "byte_bpe_50k.json"
 PORTION = 4 << 20
+WORDS_AT_ONCE = 500
 SHIFT = 32
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # White space with the word behind it: no token of either tokenizer goes beyond a word's end. A carriage return, which
 # tokens may hold after other signs, does not end a word.
 WORDS = re.compile(rf"[{WHITE}]*[^{WHITE}]+(?:\r[{WHITE}]*[^{WHITE}]*)*|[{WHITE}]+")
+BLANK = {chr(i) for i in range(0x3001) if re.match(f"[{WHITE}]", chr(i))}
 BEYOND = re.compile(rf"[^{WHITE}](?!\r)[{WHITE}]")
 MARKS = b",|;"
 
@@ -61,8 +63,12 @@ class Aligner:
         self.written_size = np.array([*map(len, self.written)])
 
     def first_ids(self, words: list[str]) -> np.ndarray:
-        return np.concatenate([np.array(x.ids, np.int64) for x in
-                               self.tokenizer.encode_batch_fast(words, add_special_tokens=False)] or [np.empty(0, np.int64)])
+        """The first tokenizer's ids of all words. Words are encoded many at a time, cut where white space would meet."""
+        cuts = {*range(0, len(words), WORDS_AT_ONCE), len(words)} | {i + 1 for i, w in enumerate(words) if w[-1] in BLANK}
+        cuts = sorted(cuts)
+        lines = ["".join(words[a:b]) for a, b in zip(cuts, cuts[1:])]
+        return np.concatenate([np.empty(0, np.int64), *(np.array(x.ids, np.int64) for x in
+                               self.tokenizer.encode_batch_fast(lines, add_special_tokens=False))])
 
     def align(self, words: list[str]) -> dict[str, tuple]:
         """For distinct words: their tokens per word, and groups (as text) and links, one after another.
@@ -73,7 +79,9 @@ class Aligner:
         stops = np.cumsum(sizes)
         a, b = self.first_ids(words), self.pieces.word_ids(words)[0].astype(np.int64)
         a_ends, b_ends = np.cumsum(self.first_bytes[a]), np.cumsum(self.second_bytes[b])
-        groups, borders = np.intersect1d(a_ends, b_ends, True), np.union1d(a_ends, b_ends)
+        borders = np.sort(np.concatenate((a_ends, b_ends)), kind="stable")
+        again = np.diff(borders, prepend=-1) == 0
+        groups, borders = borders[again], borders[~again]
         # Between two neighbouring borders lies exactly one overlap of a first and a second token.
         links = (a[np.searchsorted(a_ends, borders)] << SHIFT) | b[np.searchsorted(b_ends, borders)]
         per_word = lambda ends: np.diff(np.searchsorted(ends, stops, "right"), prepend=0)
@@ -133,8 +141,8 @@ def align_texts(docs: DataFrame, first: str | None = None, second: str | None =
         for k in count.tolist():
             groups.append(b"".join(map(pieces.__getitem__, codes[at:at + k].tolist()))[:-1].decode())
             at += k
-        links, per_row = gathered(found["links"], found["n_links"], codes, count)
-        pairs, code = np.unique(links, return_inverse=True)
+        pairs, code = np.unique(found["links"], return_inverse=True)
+        code, per_row = gathered(code, found["n_links"], codes, count)
         key, times = np.unique(np.repeat(np.arange(n), per_row) * max(1, len(pairs)) + code, return_counts=True)
         row, pair = key // max(1, len(pairs)), pairs[key % max(1, len(pairs))]
         a = pair >> SHIFT

@@ -134,7 +134,7 @@ class WordEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """``(ids, number of ids of each text)`` of all texts one after another; NULL is empty."""
         lists = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
-        coded = pc.ascii_lower(lists.flatten()).dictionary_encode()
+        coded = lists.flatten().dictionary_encode()
         ids, sizes = self.word_ids(coded.dictionary)
         return gathered(ids, sizes, coded.indices.to_numpy().astype(np.int64), np.diff(lists.offsets.to_numpy()))
 
