@@ -8,11 +8,11 @@ from collections import Counter
 import duckdb
 
 from clickstar.plans import (aggregates, audience, campaigns, changes, exports, history, ingest, labels, links, overview, pages,
-                             products, profiles, quality, serving)
+                             products, profiles, quality, series, serving)
 from clickstar.sources import preview
 
 MODULES = [overview, campaigns, links, pages, audience, products, quality, exports, ingest, preview, changes, aggregates, labels,
-           serving, history, profiles]
+           serving, history, profiles, series]
 
 
 def stated_reports():
