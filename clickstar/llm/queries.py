@@ -87,7 +87,7 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids under the piece model, and of the text that they decode to."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    coded = subwords.decode_ids(subwords.encode_texts(docs).select("doc_id", "ids"))
+    coded = subwords.encode_texts(docs, decoded=True)
     return coded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
                         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -16,13 +16,13 @@ from __future__ import annotations
 
 import codecs
 import os
-import re
 import sys
 from functools import lru_cache
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,9 +31,7 @@ from clickstar.llm.packing import gathered
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 # Equal words are found within portions of texts, and distinct words are encoded in smaller blocks.
-PORTION, BLOCK = 16 << 20, 1 << 20
-# Spaces with what follows them up to the next space. U+2581 is the model's own sign for a space.
-WORDS = re.compile(f"[ {SPACE}]*[^ {SPACE}]+|[ {SPACE}]+")
+PORTION, BLOCK = 8 << 20, 1 << 19
 NEVER = np.iinfo(np.int64).max
 
 
@@ -176,16 +174,16 @@ class PieceModel:
         bounds = total[np.searchsorted(places, np.concatenate(([0], stops)))]
         return out.astype(np.int32), np.diff(bounds)
 
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """``(ids, number of ids of each text)``, one after another; NULL and empty texts have none."""
-        words = [WORDS.findall(" " + t) if t else [] for t in texts]
-        coded = pa.array([w for one in words for w in one], pa.string()).dictionary_encode()
+        words, count = _words(texts)
+        coded = words.dictionary_encode()
         distinct = coded.dictionary
-        blocks = np.cumsum(pa.compute.utf8_length(distinct).to_numpy()) // BLOCK
+        blocks = np.cumsum(pc.utf8_length(distinct).to_numpy()) // BLOCK
         cuts = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), len(distinct)]
         parts = [self.word_ids(distinct.slice(a, b - a).to_pylist()) for a, b in zip(cuts, cuts[1:])]
         ids, sizes = map(np.concatenate, zip(*parts))
-        return gathered(ids, sizes, coded.indices.to_numpy().astype(np.int64), np.fromiter(map(len, words), np.int64, len(words)))
+        return gathered(ids, sizes, coded.indices.to_numpy(), count)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``, without the space that encoding puts before it.
@@ -200,6 +198,24 @@ class PieceModel:
         return text[1:] if len(spoken) and self.leading_space[spoken[0]] else text
 
 
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """``(words of all texts one after another, words per text)``, each word with the spaces before it.
+
+    Every text gets a space in front. U+2581 is the model's own sign for a space.
+    """
+    texts = pc.replace_substring(pc.fill_null(texts.cast(pa.large_string()), ""), SPACE, " ")
+    none, space = pa.scalar("", pa.large_string()), pa.scalar(" ", pa.large_string())
+    texts = pc.binary_join_element_wise(pc.if_else(pc.equal(texts, none), none, space), texts, none)
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[:len(texts) + 1]
+    begins = np.frombuffer(data or b"", np.uint8)[:bounds[-1]] == 0x20
+    begins[1:] &= ~begins[:-1].copy()
+    begins[bounds[:-1][np.diff(bounds) > 0]] = True
+    starts = np.append(np.flatnonzero(begins), bounds[-1])
+    words = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), data)
+    return words, np.diff(np.searchsorted(starts[:-1], bounds))
+
+
 @lru_cache(maxsize=2)
 def piece_model(path: str) -> PieceModel:
     """The model at ``path``, loaded once by each Python worker."""
@@ -209,7 +225,7 @@ def piece_model(path: str) -> PieceModel:
 def in_portions(texts: pa.Array, most: int = PORTION) -> list[tuple[int, int]]:
     """``(first row, rows)`` of portions of at most ``most`` characters; a longer text is a portion of its own."""
     portions, first, size = [], 0, 0
-    for i, n in enumerate(pa.compute.fill_null(pa.compute.utf8_length(texts), 0).to_pylist()):
+    for i, n in enumerate(pc.fill_null(pc.utf8_length(texts), 0).to_pylist()):
         if size and size + n > most:
             portions.append((first, i - first))
             first, size = i, 0
@@ -217,30 +233,37 @@ def in_portions(texts: pa.Array, most: int = PORTION) -> list[tuple[int, int]]:
     return [*portions, (first, len(texts) - first)] if len(texts) else []
 
 
-def encode_texts(docs: DataFrame, model: str | None = None, end: bool = True) -> DataFrame:
+def encode_texts(docs: DataFrame, model: str | None = None, end: bool = True, decoded: bool = False) -> DataFrame:
     """``docs`` plus ``ids``: the token ids of the column ``text``, closed by the model's end id if ``end`` is set.
 
+    With ``decoded``, a column of that name holds the text that the ids give back.
+
     ``model`` is the path of a model file that every executor can read (default:
     ``piece_bpe_32k.model`` in the folder ``TOKENIZER_DIR``). A NULL or empty text
     has no ids but the end. Rows keep their other columns, repeated rows stay
-    repeated, and a column named ids is replaced. An empty table gives an empty one.
+    repeated, and a column named as a new one is replaced. An empty table gives an empty one.
     """
     path = model_path(model)
+    names = ["ids", "decoded"][:1 + decoded]
 
     def run(batches):
         pieces = piece_model(path)
         for batch in batches:
             texts = batch.column(batch.schema.get_field_index("text"))
             for first, n in in_portions(texts):
-                ids, sizes = pieces.encode(texts.slice(first, n).to_pylist())
+                ids, sizes = pieces.encode(texts.slice(first, n))
                 stops = np.cumsum(sizes)
                 if end:
                     ids, stops = np.insert(ids, stops, pieces.end), stops + np.arange(1, n + 1)
                 lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], stops)), pa.int32()), pa.array(ids))
-                yield pa.RecordBatch.from_arrays([*batch.slice(first, n).columns, lists], [*batch.schema.names, "ids"])
-
-    kept = docs.drop("ids").withColumn("text", F.col("text").cast("string"))
-    return kept.mapInArrow(run, _with(kept, "ids array<int>"))
+                new = [lists]
+                if decoded:
+                    bounds = [0, *stops.tolist()]
+                    new.append(pa.array([pieces.decode(ids[a:b]) for a, b in zip(bounds, bounds[1:])], pa.string()))
+                yield pa.RecordBatch.from_arrays([*batch.slice(first, n).columns, *new], [*batch.schema.names, *names])
+
+    kept = docs.drop(*names).withColumn("text", F.col("text").cast("string"))
+    return kept.mapInArrow(run, _with(kept, "ids array<int>" + ", decoded string" * decoded))
 
 
 def decode_ids(rows: DataFrame, model: str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 
@@ -26,9 +27,12 @@ def random_texts(n):
 def test_round_trip_through_spark(spark, library):
     texts = ODD + random_texts(400) + ODD
     docs = spark.createDataFrame([(i, t, "kept", [i]) for i, t in enumerate(texts)],
-                                 "doc_id bigint, text string, decoded string, ids array<bigint>").repartition(3)
-    found = subwords.decode_ids(subwords.encode_texts(docs)).collect()
+                                 "doc_id bigint, text string, other string, ids array<bigint>").repartition(3)
+    coded = subwords.encode_texts(docs)
+    found = subwords.decode_ids(coded).collect()
     assert len(found) == len(texts)
+    at_once = subwords.encode_texts(docs, decoded=True).select("doc_id", "ids", "decoded").collect()
+    assert sorted(at_once) == sorted((r["doc_id"], r["ids"], r[-1]) for r in found)
     for r in found:
         assert r["ids"] == library.encode(texts[r["doc_id"]] or "") + [library.eos_id()]
         assert r["decoded"] == library.decode(r["ids"]) == (texts[r["doc_id"]] or "").replace("▁", " ")
@@ -50,4 +54,4 @@ def test_decoding_any_ids(library):
 
 def test_long_stretch_without_spaces(library):
     text = "".join(random.Random(2).choices("abcdest", k=5000))
-    assert subwords.piece_model(subwords.model_path(None)).encode([text])[0].tolist() == library.encode(text)
+    assert subwords.piece_model(subwords.model_path(None)).encode(pa.array([text]))[0].tolist() == library.encode(text)
