@@ -16,6 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,14 +71,13 @@ class Aligner:
         return np.concatenate([np.empty(0, np.int64), *(np.array(x.ids, np.int64) for x in
                                self.tokenizer.encode_batch_fast(lines, add_special_tokens=False))])
 
-    def align(self, words: list[str]) -> dict[str, tuple]:
+    def align(self, distinct: pa.Array) -> dict[str, tuple]:
         """For distinct words: their tokens per word, and groups (as text) and links, one after another.
 
         A link is the first token's id times 2**32 plus the second one's.
         """
-        sizes = np.array([len(w.encode()) for w in words])
-        stops = np.cumsum(sizes)
-        a, b = self.first_ids(words), self.pieces.word_ids(words)[0].astype(np.int64)
+        stops = np.cumsum(pc.binary_length(distinct).to_numpy().astype(np.int64))
+        a, b = self.first_ids(distinct.to_pylist()), self.pieces.many_word_ids(distinct)[0].astype(np.int64)
         a_ends, b_ends = np.cumsum(self.first_bytes[a]), np.cumsum(self.second_bytes[b])
         borders = np.sort(np.concatenate((a_ends, b_ends)), kind="stable")
         again = np.diff(borders, prepend=-1) == 0
@@ -134,7 +134,7 @@ def align_texts(docs: DataFrame, first: str | None = None, second: str | None =
         count = np.fromiter(map(len, words), np.int64, n)
         coded = pa.array([w for one in words for w in one], pa.string()).dictionary_encode()
         codes = coded.indices.to_numpy().astype(np.int64)
-        found = both.align(coded.dictionary.to_pylist())
+        found = both.align(coded.dictionary)
         row = np.repeat(np.arange(n), count)
         sums = [np.bincount(row, found[k][codes], n).astype(np.int64) for k in ("n_a", "n_b", "n_groups", "n_links")]
         at, pieces, groups = 0, found["groups"], []

@@ -174,15 +174,18 @@ class PieceModel:
         bounds = total[np.searchsorted(places, np.concatenate(([0], stops)))]
         return out.astype(np.int32), np.diff(bounds)
 
+    def many_word_ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """As :meth:`word_ids`, for more words than should have their tables in memory at once."""
+        blocks = np.cumsum(pc.utf8_length(words).to_numpy()) // BLOCK
+        cuts = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), len(words)]
+        parts = [self.word_ids(words.slice(a, b - a).to_pylist()) for a, b in zip(cuts, cuts[1:])]
+        return tuple(map(np.concatenate, zip(*parts)))
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """``(ids, number of ids of each text)``, one after another; NULL and empty texts have none."""
         words, count = _words(texts)
         coded = words.dictionary_encode()
-        distinct = coded.dictionary
-        blocks = np.cumsum(pc.utf8_length(distinct).to_numpy()) // BLOCK
-        cuts = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), len(distinct)]
-        parts = [self.word_ids(distinct.slice(a, b - a).to_pylist()) for a, b in zip(cuts, cuts[1:])]
-        ids, sizes = map(np.concatenate, zip(*parts))
+        ids, sizes = self.many_word_ids(coded.dictionary)
         return gathered(ids, sizes, coded.indices.to_numpy(), count)
 
     def decode(self, ids: np.ndarray) -> str:
