@@ -207,7 +207,8 @@ def page_of(record_id: Column) -> Column:
 
 def _check_whole(spark: SparkSession, path: str, read: DataFrame) -> None:
     """Raise an error if the records ``read`` don't fill the files under ``path``."""
-    there = spark.read.format("binaryFile").load(path).select(F.col("path").alias("file"), "length")
+    there = spark.read.format("binaryFile").load(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("length"))
     found = read.groupBy("file").agg(F.sum("bytes").alias("bytes"))
     short = there.join(found, "file", "left").where("length > 0 AND NOT length <=> bytes").first()
     if short:

@@ -8,7 +8,7 @@ import pytest
 
 from clickstar.llm import packing
 
-ODD = ["Ünïcode’s don't  x3D Áé ß 'S 12ab--c\x85d   İstanbul", "", None, "日本語 text!!\x0b\x0cz <|endoftext|> a", " \n ", "x" * 30_000, "ok ok"]
+ODD = ["Ünïcode’s don't  x3D Áé ß 'S 12ab--c\x85d   İstanbul", "", None, "日本語 text!!\x0b\x0cz <|endoftext|> a", " \n ", "x" * 30_000, "ok ok", "T\u0308 J\u030c aT\u0308b H\u0331 W\u030a Y\u030a"]
 
 
 @pytest.fixture(scope="module")
