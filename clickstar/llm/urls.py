@@ -9,7 +9,10 @@ so on until none is left. Over that universe the cascade answers exactly, so
 urls are judged by a few bit tests and never joined with the list.
 
 A filter is an array of 64-bit words that every task reads as a constant. Its size
-depends on the number of listed keys and a logarithm of the corpus, and is checked.
+depends on the number of listed keys and a logarithm of the corpus. A list whose
+filter would pass ``LARGEST_FILTER_BITS`` is split by the keys' hash into parts with a
+cascade each, and urls are judged by one part after the other, so the answer stays
+exact and no task holds more than one part's filters.
 """
 
 from __future__ import annotations
@@ -21,7 +24,8 @@ from pyspark.sql import functions as F
 
 from clickstar.session import write_shared
 
-LARGEST_FILTER_BITS = 1 << 31
+LARGEST_FILTER_BITS = 1 << 28
+WORDS_TOGETHER = 4096
 
 
 def url_host(url: Column) -> Column:
@@ -59,11 +63,16 @@ def _admits(words: Column, key: Column, level: int, bits: int, hashes: int) -> C
     return hit
 
 
+def _part_of(key: Column, parts: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(parts))
+
+
 class Cascade:
-    """Exact membership of a key universe in a list: one filter per level, each a table of one row."""
+    """Exact membership of a key universe in one part of a list: one filter per level, each a table of one row."""
 
-    def __init__(self, name: str):
-        self.name, self.filters, self.shapes = name, [], []
+    def __init__(self, name: str, part: int = 0, parts: int = 1):
+        self.name, self.part, self.parts = name, part, parts
+        self.filters, self.shapes = [], []
 
     def admits(self, key: Column, level: int) -> Column:
         return _admits(F.col(f"{self.name}_{level}"), key, level, *self.shapes[level])
@@ -75,42 +84,42 @@ class Cascade:
         return rows
 
     def contains(self, key: Column) -> Column:
-        """Whether ``key`` is listed, on rows that have the filters attached."""
+        """Whether ``key`` is listed in this part, on rows that have the filters attached."""
         answer = F.lit(len(self.shapes) % 2 == 1)
         for level in reversed(range(len(self.shapes))):
             answer = F.when(self.admits(key, level), answer).otherwise(F.lit(level % 2 == 1))
-        return answer
+        return answer if self.parts == 1 else (_part_of(key, self.parts) == self.part) & answer
 
 
 def _filter_words(keys: DataFrame, level: int, bits: int, hashes: int) -> DataFrame:
+    """All words of a filter in order, as an array in one row; words are put in order block by block."""
     place = keys.select(F.explode(F.array(*_places(F.col("key"), level, bits, hashes))).alias("place"))
-    words = place.groupBy(F.shiftright("place", 6).cast("int").alias("word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, CAST(place & 63 AS INT))")).alias("set"))
-    filled = F.map_from_entries(F.collect_list(F.struct("word", "set")))
-    return words.agg(filled.alias("m")).select(F.transform(
-        F.sequence(F.lit(0), F.lit(bits // 64 - 1)), lambda i: F.coalesce(F.col("m")[i], F.lit(0).cast("bigint")))
-        .alias("words"))
+    ones = place.select(F.shiftright("place", 6).alias("word"), F.expr("shiftleft(1L, CAST(place & 63 AS INT))").alias("set"))
+    zeros = keys.sparkSession.range(bits // 64).select(F.col("id").alias("word"), F.lit(0).cast("bigint").alias("set"))
+    words = ones.unionByName(zeros).groupBy("word").agg(F.bit_or("set").alias("set"))
+    blocks = words.groupBy(F.floor(F.col("word") / WORDS_TOGETHER).alias("block")).agg(
+        F.array_sort(F.collect_list(F.struct("word", "set"))).getField("set").alias("words"))
+    return blocks.agg(F.flatten(F.array_sort(F.collect_list(F.struct("block", "words"))).getField("words")).alias("words"))
+
 
+def _shape(n: int, rate: float) -> tuple[int, int]:
+    """Bits and hashes of a filter for ``n`` keys with a share ``rate`` of false hits."""
+    hashes = max(1, round(-math.log2(rate)))
+    return 64 * math.ceil(n * hashes / math.log(2) / 64), hashes
 
-def build_cascade(spark: SparkSession, name: str, listed: DataFrame, universe: DataFrame,
-                  wrong: float = 0.01) -> Cascade:
-    """A cascade for ``listed(key)`` that is exact on every key of ``universe(key)``; both hold distinct keys.
 
-    Listed keys outside the universe need no answer and are left out. ``wrong``
-    is the share of false hits a filter may have; the first filter's is lowered
-    so that about as many keys get through wrongly as are listed.
+def build_cascade(spark: SparkSession, name: str, inside: DataFrame, outside: DataFrame, wrong: float = 0.01,
+                  part: int = 0, parts: int = 1) -> Cascade:
+    """A cascade that admits every key of ``inside(key)`` and none of ``outside(key)``; both hold distinct keys.
+
+    ``wrong`` is the share of false hits a filter may have; the first filter's is
+    lowered so that about as many keys get through wrongly as are listed.
     """
-    inside = write_shared(universe.join(listed, "key", "left_semi"), spark, "listed-keys")
-    outside = universe.join(listed, "key", "left_anti")
-    n, others = inside.count(), universe.count()
-    cascade, mine, theirs = Cascade(name), inside, outside
+    n, others = inside.count(), outside.count()
+    cascade, mine, theirs = Cascade(name, part, parts), inside, outside
     while n:
         level = len(cascade.shapes)
-        rate = wrong if level else min(wrong, n / max(others, 1))
-        hashes = max(1, round(-math.log2(rate)))
-        bits = 64 * math.ceil(n * hashes / math.log(2) / 64)
-        if bits > LARGEST_FILTER_BITS:
-            raise ValueError("too many listed keys for filters that every task holds; split the list by host")
+        bits, hashes = _shape(n, wrong if level else min(wrong, n / (n + others)))
         cascade.shapes.append((bits, hashes))
         cascade.filters.append(write_shared(_filter_words(mine, level, bits, hashes), spark, "filter"))
         passed = cascade.attach(theirs, range(level, level + 1)).where(cascade.admits(F.col("key"), level)).select("key")
@@ -119,14 +128,46 @@ def build_cascade(spark: SparkSession, name: str, listed: DataFrame, universe: D
     return cascade
 
 
-def judge_urls(spark: SparkSession, pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
+def build_cascades(spark: SparkSession, name: str, listed: DataFrame, universe: DataFrame, wrong: float = 0.01,
+                   largest: int = LARGEST_FILTER_BITS) -> list[Cascade]:
+    """Cascades that together are exact for ``listed(key)`` on every key of ``universe(key)``; both hold distinct keys.
+
+    Listed keys outside the universe need no answer and are left out. There is one
+    cascade unless its first filter would have more than ``largest`` bits.
+    """
+    inside = write_shared(universe.join(listed, "key", "left_semi"), spark, "listed-keys")
+    outside = universe.join(listed, "key", "left_anti")
+    n, everything = inside.count(), universe.count()
+    parts = math.ceil(_shape(n, min(wrong, n / everything))[0] / largest) if n else 1
+    if parts == 1:
+        return [build_cascade(spark, name, inside, outside, wrong)]
+    outside = write_shared(outside, spark, "other-keys")
+    share = lambda keys, part: keys.where(_part_of(F.col("key"), parts) == part)
+    return [build_cascade(spark, name, share(inside, part), share(outside, part), wrong, part, parts) for part in range(parts)]
+
+
+def first_listed(spark: SparkSession, rows: DataFrame, keys: Column, cascades: list[Cascade], name: str) -> DataFrame:
+    """``rows`` plus a column ``name``: the first of ``keys`` that is listed, or NULL."""
+    columns, place = rows.columns, f"{name}_place"
+    found = rows.withColumn(place, F.lit(None).cast("bigint"))
+    for i, cascade in enumerate(cascades):
+        hit = F.get(F.filter(keys, lambda key: key.isNotNull() & cascade.contains(key)), F.lit(0))
+        found = cascade.attach(found).withColumn(place, F.least(place, F.array_position(keys, hit))).select(*columns, place)
+        if i + 1 < len(cascades):
+            found = write_shared(found, spark, "judged-urls")
+    return found.select(*columns, F.get(keys, (F.col(place) - 1).cast("int")).alias(name))
+
+
+def judge_urls(spark: SparkSession, pages: DataFrame, rules: DataFrame, default: str = "allow",
+               largest: int = LARGEST_FILTER_BITS) -> DataFrame:
     """``(page_id, host, path, rule, verdict)`` for every row of ``pages(page_id, url)``.
 
     ``rules`` holds ``(host, path, verdict)`` with verdict allow or block. A rule
     fits its host and all subdomains if the url's path starts with the rule's;
     of several the longest wins. ``rule`` is its host and path, or NULL where no
     rule fits and the verdict is ``default``. A url that is NULL or has no
-    ``://`` has an empty host and path. Repeated rows keep a row each.
+    ``://`` has an empty host and path. Repeated rows keep a row each. ``largest`` is
+    the most bits that a filter may have; longer lists are judged part by part.
     """
     keyed = rules.select(F.concat("host", "path").alias("key"), F.char_length("path").alias("n"), "verdict")
     lengths = sorted(r[0] for r in keyed.select("n").distinct().collect())
@@ -136,10 +177,10 @@ def judge_urls(spark: SparkSession, pages: DataFrame, rules: DataFrame, default:
         return parts.select("*", F.lit(None).cast("string").alias("rule"), F.lit(default).alias("verdict"))
     keys = candidate_keys(F.col("host"), F.col("path"), lengths)
     universe = write_shared(parts.select(F.explode(keys).alias("key")).distinct(), spark, "url-keys")
-    listed = build_cascade(spark, "listed", keyed.select("key").distinct(), universe)
+    listed = build_cascades(spark, "listed", keyed.select("key").distinct(), universe, largest=largest)
     hits = universe.join(keyed.select("key").distinct(), "key", "left_semi")
-    blocking = build_cascade(spark, "blocking", keyed.where("verdict = 'block'").select("key").distinct(), hits)
-    ruled = listed.attach(parts).withColumn("rule", F.get(F.filter(keys, listed.contains), F.lit(0))).select(
-        *parts.columns, "rule")
-    verdict = F.when(F.col("rule").isNull(), F.lit(default)).when(blocking.contains(F.col("rule")), F.lit("block"))
-    return blocking.attach(ruled).select(*ruled.columns, verdict.otherwise(F.lit("allow")).alias("verdict"))
+    blocking = build_cascades(spark, "blocking", keyed.where("verdict = 'block'").select("key").distinct(), hits, largest=largest)
+    ruled = first_listed(spark, parts, keys, listed, "rule")
+    judged = first_listed(spark, ruled, F.array("rule"), blocking, "blocked")
+    verdict = F.when(F.col("rule").isNull(), F.lit(default)).when(F.col("blocked").isNotNull(), F.lit("block"))
+    return judged.select(*ruled.columns, verdict.otherwise(F.lit("allow")).alias("verdict"))

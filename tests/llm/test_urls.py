@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickstar.llm import urls
 
@@ -20,8 +21,8 @@ def slow_verdict(url, rules, default="allow"):
     return host, path, best[1], best[2]
 
 
-@pytest.mark.parametrize("many", [0, 400])
-def test_verdicts(spark, many):
+@pytest.mark.parametrize("many, largest", [(0, urls.LARGEST_FILTER_BITS), (400, urls.LARGEST_FILTER_BITS), (400, 1500)])
+def test_verdicts(spark, many, largest):
     rng = random.Random(many)
     names = ["a", "b", "org", "com", "example", "É", "x1"]
     host = lambda: ".".join(rng.choices(names, k=rng.randint(1, 4)))
@@ -33,7 +34,8 @@ def test_verdicts(spark, many):
     pages += [f"https://{rng.choice(rules)[0]}{rng.choice(['', '/', '/p/q/r', '/es/2', '/fr/3?z'])}" for _ in range(300)]
     pages += [f"https://{host()}/{rng.choice(['es/', 'en/1', 'fr/', ''])}" for _ in range(300)]
     frame = spark.createDataFrame([(i, u, "k") for i, u in enumerate(pages)], "page_id int, url string, verdict string")
-    got = {r["page_id"]: tuple(r)[1:] for r in urls.judge_urls(spark, frame, spark.createDataFrame(rules, "host string, path string, verdict string")).collect()}
+    got = {r["page_id"]: tuple(r)[1:] for r in urls.judge_urls(spark, frame, spark.createDataFrame(rules, "host string, path string, verdict string"),
+                                                                        largest=largest).collect()}
     assert got == {i: slow_verdict(u, rules) for i, u in enumerate(pages)}
 
 
@@ -45,10 +47,18 @@ def test_no_rules_and_no_pages(spark):
     assert urls.judge_urls(spark, pages.limit(0), some).count() == 0
 
 
-def test_cascade_is_exact_over_its_universe(spark):
+@pytest.mark.parametrize("largest, parts", [(urls.LARGEST_FILTER_BITS, 1), (5_000, 3)])
+def test_cascades_are_exact_over_their_universe(spark, largest, parts):
     universe = spark.range(20_000).selectExpr("cast(id as string) AS key")
     listed = spark.range(0, 30_000, 7).selectExpr("cast(id as string) AS key")
-    cascade = urls.build_cascade(spark, "t", listed, universe, wrong=0.2)
-    assert len(cascade.shapes) > 2
-    hits = cascade.attach(universe).where(cascade.contains(universe["key"])).select("key").collect()
-    assert {int(r["key"]) for r in hits} == set(range(0, 20_000, 7))
+    cascades = urls.build_cascades(spark, "t", listed, universe, wrong=0.2, largest=largest)
+    assert len(cascades) == parts and max(len(c.shapes) for c in cascades) > 2
+    found = urls.first_listed(spark, universe, F.array("key"), cascades, "hit").where("hit IS NOT NULL").collect()
+    assert {int(r["key"]) for r in found} == set(range(0, 20_000, 7))
+
+
+def test_long_list(spark):
+    universe = spark.range(600_000).selectExpr("cast(id as string) AS key")
+    cascades = urls.build_cascades(spark, "t", spark.range(0, 600_000, 2).selectExpr("cast(id as string) AS key"), universe)
+    found = urls.first_listed(spark, universe, F.array("key"), cascades, "hit").where("hit IS NOT NULL")
+    assert found.agg(F.count("hit"), F.sum(F.col("hit").cast("int") % 2)).first() == (300_000, 0)
