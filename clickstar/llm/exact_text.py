@@ -88,8 +88,9 @@ def exact_duplicates(spark: SparkSession, docs: DataFrame, digest=sha256) -> Dat
 
     Rows with the same bytes form a group; ``keep_id`` is its largest doc_id and
     ``kept`` marks that row. A NULL text equals an empty one. Rows repeated with
-    the same doc_id are all marked as kept, as nothing tells them apart. An empty
-    table gives an empty result; other columns are ignored.
+    the same doc_id are all marked as kept, as nothing tells them apart. A row
+    without a doc_id counts in its group and has a NULL ``kept``. An empty table
+    gives an empty result; other columns are ignored.
     """
     base = scratch_path(spark, "exact-text")
     feed, table = os.path.join(base, "arrivals"), os.path.join(base, "seen")
@@ -97,18 +98,21 @@ def exact_duplicates(spark: SparkSession, docs: DataFrame, digest=sha256) -> Dat
     follow_arrivals(spark, feed, table, os.path.join(base, "checkpoint"))
     rows = spark.read.schema(ARRIVAL).parquet(feed).select("doc_id", "digest")
     seen = seen_digests(spark, table).select("digest", "keep_id", "group_size")
-    hits = seen.where(F.col("group_size") > 1).select("digest")
+    named = write_shared(rows.join(seen, "digest"), spark, "seen-rows")
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text.alias("bytes"),
                         digest(text).cast("string").alias("digest"))
-    compared = texts.join(hits, "digest", "left_semi").groupBy("digest", "bytes").agg(
-        F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    # Hits are looked up by row, not by digest, and equal texts become one before they move: no group meets in one task.
+    row = F.xxhash64("doc_id", "digest").alias("row")
+    hits = named.where(F.col("group_size") > 1).select(row).distinct()
+    compared = texts.select("*", row).join(hits, "row", "left_semi").groupBy("bytes").agg(
+        F.max("digest").alias("digest"), F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
     clashes = write_shared(compared.groupBy("digest").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
                            .select("digest"), spark, "digest-clashes")
     if clashes.isEmpty():
-        found = rows.join(seen, "digest")
+        found = named
     else:
         apart = texts.join(clashes, "digest", "left_semi").join(
             compared.join(clashes, "digest", "left_semi"), ["digest", "bytes"]).drop("bytes")
-        found = rows.join(clashes, "digest", "left_anti").join(seen, "digest").unionByName(apart)
+        found = named.join(clashes, "digest", "left_anti").unionByName(apart)
     return found.select("doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "digest")

@@ -26,6 +26,12 @@ def test_groups_of_equal_bytes(spark):
     assert exact_text.exact_duplicates(spark, docs.limit(0)).count() == 0
 
 
+def test_rows_without_doc_id(spark):
+    docs = spark.createDataFrame([(None, "a"), (None, "a"), (1, "a"), (None, "b")], "doc_id int, text string")
+    got = exact_text.exact_duplicates(spark, docs).drop("digest").collect()
+    assert sorted(map(tuple, got), key=str) == sorted([(1, 1, 3, True), *[(None, 1, 3, None)] * 2, (None, None, 1, None)], key=str)
+
+
 @pytest.mark.parametrize("weak", [lambda t: F.lit("same"), lambda t: F.length(t).cast("string")])
 def test_texts_that_share_a_digest_stay_apart(spark, weak):
     docs = spark.createDataFrame(ROWS, "doc_id int, text string")
