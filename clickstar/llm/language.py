@@ -268,8 +268,7 @@ def labelled_sample(labelled: DataFrame, per_language: int = 150) -> tuple[list[
     sizes = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     picked = rows.join(F.broadcast(sizes), "lang").where(place < F.lit(float(per_language)) / F.col("n"))
-    langs = [r[0] for r in sizes.orderBy(F.desc("n"), "lang").limit(200).collect()]
-    found = picked.select("lang", "text", "doc_id").orderBy("doc_id").limit(2 * per_language * max(1, len(langs))).collect()
+    found = picked.select("lang", "text", "doc_id").orderBy("doc_id").limit(2 * per_language * max(1, sizes.count())).collect()
     return [r["text"] for r in found], [r["lang"] for r in found]
 
 
