@@ -7,12 +7,12 @@ from collections import Counter
 
 import duckdb
 
-from clickstar.plans import (aggregates, audience, campaigns, changes, exports, history, ingest, labels, links, overview, pages,
+from clickstar.plans import (aggregates, alike, audience, campaigns, changes, exports, history, ingest, labels, links, overview, pages,
                              products, profiles, quality, repairs, series, serving)
 from clickstar.sources import preview
 
 MODULES = [overview, campaigns, links, pages, audience, products, quality, exports, ingest, preview, changes, aggregates, labels,
-           serving, history, profiles, series, repairs]
+           serving, history, profiles, series, repairs, alike]
 
 
 def stated_reports():
