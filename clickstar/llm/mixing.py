@@ -1,12 +1,17 @@
 """Mixing sources to target weights by entropy balancing.
 
-Every document gets a rate, the number of times the mix takes it. Among all
-rates that give each source its target number of words, entropy balancing picks
-those closest to taking every document once, in relative entropy weighted by
-words. The solution tilts the rates exponentially: a document's rate is
-exp(its source's dual variable). The convex dual is solved by Newton's method;
-its Hessian has one entry per source, so the sources are rows of a table and
-Spark iterates on all of them at once, however many there are. The rates are
+Every document gets a rate, the number of times the mix takes it. The rates have
+to give each source its target number of words, and no rate exceeds a bound.
+They should also leave each length class (short texts, articles, books) with as
+many words as it has in the corpus, or a source of long documents would change
+the lengths that a model sees. Of all such rates, entropy balancing picks those
+closest to taking every document once, in relative entropy weighted by words.
+
+The solution tilts the rates exponentially: a document's rate is
+exp(dual variable of its source + dual variable of its length class). Newton's
+method solves the convex dual. Each step is a Spark job that sums value,
+gradient and Hessian over all sources, whose own dual variables have a closed
+form; only the few numbers of the length classes reach the driver. The rates are
 then rounded into whole copies.
 """
 
@@ -21,7 +26,8 @@ from clickstar.operators.ranking import dense_positions
 from clickstar.session import write_shared
 
 WORD = r"[^\x20\x09-\x0D]+"
-NEWTON_STEPS = 60
+LENGTHS = (64, 512, 4096)
+NEWTON_STEPS = 40
 ROWS_ROUNDED_TOGETHER = 2000
 
 
@@ -57,68 +63,145 @@ def target_words(spark: SparkSession, sources: DataFrame, weights=(5, 2, 1), mos
     return ranked.select("source", "source_size", F.least(bound, F.col("weight") * F.lit(level)).alias("target"))
 
 
-def balanced_rate(size: Column, target: Column) -> Column:
-    """exp(dual variable) of a source with ``size`` words that should give ``target`` words.
+def tilted_rates(words: np.ndarray, target: np.ndarray, tilt: np.ndarray, most: float) -> tuple[np.ndarray, np.ndarray]:
+    """``(rates, dual variables)`` of sources that meet their targets, given the length classes' dual variables.
 
-    Newton's method on the dual ``size * exp(x) - target * x``, started at x = 0
-    (every document once): x' = x - 1 + target / size * exp(-x).
+    ``words`` has a row per source and a column per class, as have the rates
+    ``min(most, exp(dual + tilt))``. The words that a source gives are the least,
+    over all choices of classes held at the bound, of a line in exp(dual), so
+    exp(dual) is the greatest root of these lines. Classes reach the bound in
+    the order of their tilt. A source whose target is its bound has an infinite
+    dual; one without a target has minus infinity.
     """
-    ratio = target / size
-    dual = F.aggregate(F.sequence(F.lit(1), F.lit(NEWTON_STEPS)), F.lit(0.0),
-                       lambda x, _: x - F.lit(1.0) + ratio * F.exp(-x))
-    return F.when((size > 0) & (target > 0), F.exp(dual)).otherwise(F.lit(0.0))
+    held = tilt[None, :] >= np.append(tilt, np.inf)[:, None]
+    line = np.where(held, 0.0, np.exp(tilt)) @ words.T
+    left = target - most * (held @ words.T)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        scale = np.where(line > 0, left / line, 0.0).max(axis=0)
+        scale[target >= most * words.sum(axis=1) * (1 - 1e-12)] = np.inf
+        scale[target <= 0] = 0.0
+        return np.minimum(most, scale[:, None] * np.exp(tilt)), np.log(scale)
+
+
+def dual_terms(words: np.ndarray, target: np.ndarray, tilt: np.ndarray, most: float) -> np.ndarray:
+    """The sources' part of the dual at ``tilt``: value, gradient and Hessian, one after another."""
+    rates, dual = tilted_rates(words, target, tilt, most)
+    given = rates * words
+    free = np.isfinite(dual)
+    power = dual[free, None] + tilt
+    value = (words[free] * np.where(rates[free] < most, rates[free], most * (1 + power - np.log(most)))).sum()
+    value += most * (words[np.isposinf(dual)] @ tilt).sum() - (target[free] * dual[free]).sum()
+    moving = np.where((rates < most) & free[:, None], given, 0.0)
+    total = np.maximum(moving.sum(axis=1), 1e-300)
+    hessian = np.diag(moving.sum(axis=0)) - (moving / total[:, None]).T @ moving
+    return np.concatenate(([value], given.sum(axis=0), hessian.ravel()))
+
+
+def length_tilts(sources: DataFrame, classes: int, most: float, slack: float = 0.01) -> np.ndarray:
+    """Dual variables of the length classes, for ``sources(target, words)`` with the words per class as an array.
+
+    Sources meet their targets exactly. A class may miss its own words by
+    ``slack`` times all words for each unit of its dual variable, so there is a
+    solution even where the two kinds of targets contradict each other.
+    """
+    wanted = np.array(sources.agg(*[F.coalesce(F.sum(F.col("words")[k]), F.lit(0.0)) for k in range(classes)]).first())
+    give = slack * wanted.sum()
+    if not give:
+        return np.zeros(classes)
+
+    def terms(tilt: np.ndarray):
+        def run(batches):
+            for batch in batches:
+                words = batch.column(1).flatten().to_numpy().reshape(-1, classes)
+                part = dual_terms(words, batch.column(0).to_numpy(), tilt, most)
+                yield pa.RecordBatch.from_arrays([pa.array(range(len(part)), pa.int32()), pa.array(part)], ["at", "part"])
+
+        summed = sources.select("target", "words").mapInArrow(run, "at int, part double").groupBy("at").agg(F.sum("part"))
+        found = np.array([v for _, v in sorted(map(tuple, summed.collect()))])
+        gradient = found[1:1 + classes] - wanted + give * tilt
+        hessian = found[1 + classes:].reshape(classes, classes) + give * np.eye(classes)
+        return found[0] - wanted @ tilt + give / 2 * tilt @ tilt, gradient, hessian
+
+    tilt = np.zeros(classes)
+    value, gradient, hessian = terms(tilt)
+    step = -np.linalg.solve(hessian, gradient)
+    for _ in range(NEWTON_STEPS):
+        if np.abs(gradient).max() <= 1e-6 * wanted.sum() or np.abs(step).max() < 1e-9:
+            break
+        at = terms(tilt + step)
+        if at[0] > value + 0.1 * gradient @ step + 1e-12 * abs(value):
+            step = step / 2
+            continue
+        tilt, (value, gradient, hessian) = tilt + step, at
+        step = -np.linalg.solve(hessian, gradient)
+    return np.round(tilt, 7)  # sums differ in their last digits with the order of rows; copies must not
 
 
-def rounded_copies(sizes: np.ndarray, rate: float) -> np.ndarray:
-    """Whole copies of documents that should each be taken ``rate`` times; ``sizes`` in descending order.
+def rounded_copies(sizes: np.ndarray, rates: np.ndarray) -> np.ndarray:
+    """Whole copies of documents that should each be taken ``rates`` times; ``sizes`` in descending order.
 
-    Every document gets the whole part of the rate, and one copy more whenever
+    Every document gets the whole part of its rate, and one copy more whenever
     that brings the words taken so far nearer to the words owed. What a long
     document leaves open, the shorter ones after it make up for.
     """
-    whole = int(np.floor(rate + 1e-9))
-    part, owed = max(rate - whole, 0.0), 0.0
-    copies = np.where(sizes > 0, whole, 0)
-    if part > 1e-9:
-        for i, size in enumerate(sizes.tolist()):
-            owed += part * size
-            if size and 2 * owed >= size:
-                copies[i] += 1
-                owed -= size
+    whole = np.floor(rates + 1e-9).astype(np.int64)
+    part = np.where(rates - whole > 1e-9, rates - whole, 0.0)
+    copies, owed = np.where(sizes > 0, whole, 0), 0.0
+    for i in np.flatnonzero((part > 0) & (sizes > 0)).tolist():
+        owed += part[i] * sizes[i]
+        if 2 * owed >= sizes[i]:
+            copies[i] += 1
+            owed -= sizes[i]
     return copies
 
 
 def _round_group(group: pa.Table) -> pa.Table:
-    group = group.sort_by([("size", "descending"), ("draw", "ascending"), ("doc_id", "ascending")])
-    copies = rounded_copies(group["size"].to_numpy(), group["rate"][0].as_py())
+    group = group.sort_by([("size", "descending"), ("draw", "ascending")])
+    copies = rounded_copies(group["size"].to_numpy(), group["rate"].to_numpy())
     return group.select(["doc_id", "source", "size", "source_size", "target"]).append_column(
         "copies", pa.array(copies, pa.int64()))
 
 
-def mix_sources(spark: SparkSession, docs: DataFrame, weights=(5, 2, 1), most: float = 3.0) -> DataFrame:
+def mix_sources(spark: SparkSession, docs: DataFrame, weights=(5, 2, 1), most: float = 3.0, lengths=LENGTHS) -> DataFrame:
     """``(doc_id, source, size, source_size, target, copies, taken)`` for every row of ``docs(doc_id, text, source)``.
 
     ``size`` counts words, ``copies`` is how often the mix takes the document and
-    ``taken`` the words that gives. A document's copies are its source's rate,
-    rounded up or down so that the words taken come near the target. Rows are
-    rounded in groups of about 2,000 of one source, drawn by doc_id hash, so a
-    source of any size is rounded by many tasks and reruns agree.
+    ``taken`` the words that gives. ``lengths`` are the greatest sizes of all
+    length classes but the last. A document's copies are the rate of its source
+    and length class, rounded up or down so that the words taken come near the
+    target. Rows are rounded in groups of about 2,000 of one source, drawn by a
+    hash of doc_id and text, so a source of any size is rounded by many tasks and
+    reruns agree.
 
     A NULL source is a source of its own. Documents without words give none.
     Repeated rows count each; an empty table gives an empty one.
     """
-    sized = write_shared(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("source").cast("string"),
-                                     word_count(F.col("text")).alias("size")), spark, "document-sizes")
-    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("rows"))
+    size = word_count(F.col("text"))
+    length = sum((F.when(F.col("size") > limit, 1).otherwise(0) for limit in lengths), F.lit(0))
+    sized = write_shared(docs.select(
+        F.col("doc_id").cast("bigint").alias("doc_id"), F.col("source").cast("string"), size.alias("size"),
+        F.xxhash64(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).alias("draw")), spark, "document-sizes")
+    classes = len(lengths) + 1
+    totals = write_shared(sized.withColumn("length", length).groupBy("source").agg(
+        F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("rows"),
+        F.array(*[F.sum(F.when(F.col("length") == k, F.col("size")).otherwise(0)).cast("double") for k in range(classes)])
+        .alias("words")), spark, "source-words")
     targets = target_words(spark, totals.select("source", "source_size"), weights, most)
-    rates = write_shared(
-        targets.join(totals.select(F.col("source").alias("s"), "rows"), F.col("source").eqNullSafe(F.col("s")))
-        .select(F.col("source").alias("of"), "source_size", "target",
-                balanced_rate(F.col("source_size"), F.col("target")).alias("rate"),
-                F.ceil(F.col("rows") / ROWS_ROUNDED_TOGETHER).alias("groups")), spark, "source-rates")
+    sources = write_shared(targets.join(totals.select(F.col("source").alias("of"), "rows", "words"),
+                                        F.col("source").eqNullSafe(F.col("of"))).drop("source"), spark, "source-targets")
+    tilt = length_tilts(sources, classes, most)
+
+    def rate(batches):
+        for batch in batches:
+            words = batch.column("words").flatten().to_numpy().reshape(-1, classes)
+            rates = tilted_rates(words, batch.column("target").to_numpy(), tilt, most)[0]
+            yield batch.append_column("rates", pa.array(list(rates), pa.list_(pa.float64())))
+
+    rates = write_shared(sources.mapInArrow(rate, ", ".join(
+        f"{f.name} {f.dataType.simpleString()}" for f in sources.schema.fields) + ", rates array<double>"), spark, "source-rates")
     joined = sized.join(rates, F.col("source").eqNullSafe(F.col("of"))).select(
-        "doc_id", "source", "size", "source_size", "target", "rate", F.xxhash64("doc_id", F.lit(1)).alias("draw"),
-        F.pmod(F.xxhash64("doc_id"), F.col("groups")).alias("part"))
+        "doc_id", "source", "size", "source_size", "target", F.col("rates")[length].alias("rate"), "draw",
+        F.pmod("draw", F.ceil(F.col("rows") / ROWS_ROUNDED_TOGETHER)).alias("part"))
     return joined.groupBy("source", "part").applyInArrow(
         _round_group, "doc_id bigint, source string, size bigint, source_size bigint, target double, copies bigint"
     ).withColumn("taken", F.col("copies") * F.col("size"))

@@ -50,10 +50,55 @@ def test_mix_comes_near_its_targets(spark, data_dir):
     assert all(sizes[i] == len(re.findall(r"[^\x20\x09-\x0D]+", t)) for i, t in texts.items())
 
 
+def bisected(f, goal, low=-60.0, high=60.0):
+    """Where the increasing function ``f`` reaches ``goal``."""
+    for _ in range(100):
+        middle = (low + high) / 2
+        low, high = (middle, high) if f(middle) < goal else (low, middle)
+    return (low + high) / 2
+
+
+def slow_tilts(words, target, most, slack):
+    """Meet one constraint after another until all hold."""
+    source, tilt = np.zeros(len(words)), np.zeros(words.shape[1])
+    give = slack * words.sum()
+    for _ in range(400):
+        for s in range(len(words)):
+            source[s] = bisected(lambda x: (words[s] * np.minimum(most, np.exp(x + tilt))).sum(), target[s])
+        for k in range(len(tilt)):
+            tilt[k] = bisected(lambda x: (words[:, k] * np.minimum(most, np.exp(source + x))).sum() + give * x, words[:, k].sum())
+    return tilt, np.minimum(most, np.exp(source[:, None] + tilt))
+
+
+@pytest.mark.parametrize("words, target", [
+    ([[900, 100, 0], [50, 400, 50], [10, 20, 470]], [700, 400, 900]),
+    ([[900, 100, 0], [0, 10, 90], [300, 300, 300]], [1000, 300, 600]),  # the second gives all it can
+    ([[0, 0, 500], [500, 0, 0], [0, 0, 0]], [900, 100, 0]),  # lengths contradict the sources
+])
+def test_rates_equal_those_of_a_plain_solver(spark, words, target):
+    words, target = np.array(words, float), np.array(target, float)
+    sources = spark.createDataFrame([(t, w) for t, w in zip(target.tolist(), words.tolist())], "target double, words array<double>")
+    tilt = mixing.length_tilts(sources, 3, 3.0, slack=0.05)
+    rates, _ = mixing.tilted_rates(words, target, tilt, 3.0)
+    want_tilt, want = slow_tilts(words, target, 3.0, 0.05)
+    assert tilt == pytest.approx(want_tilt, abs=1e-4)
+    assert rates[words > 0] == pytest.approx(want[words > 0], abs=1e-3)
+    assert (rates * words).sum(axis=1) == pytest.approx(target)
+
+
+def test_mix_keeps_the_lengths_of_the_corpus(spark):
+    docs = spark.createDataFrame([(i, "w " * (2000 if (i % 10 < 7) == (i % 2 == 0) else 20), "ab"[i % 2]) for i in range(600)],
+                                 "doc_id int, text string, source string")
+    rows = mixing.mix_sources(spark, docs, weights=(3, 1)).collect()
+    size, taken = (sum(r[c] for r in rows if r["size"] == 2000) for c in ("size", "taken"))
+    short, short_taken = (sum(r[c] for r in rows if r["size"] == 20) for c in ("size", "taken"))
+    assert taken == pytest.approx(size, rel=0.02) and short_taken == pytest.approx(short, rel=0.2)
+
+
 @pytest.mark.parametrize("rate", [0.0, 0.3, 1.0, 1.37, 2.999, 3.0])
 def test_short_documents_make_up_for_long_ones(rate):
     sizes = np.array([5000, 900, *range(400, 0, -4), 0, 0])
-    copies = mixing.rounded_copies(sizes, rate)
+    copies = mixing.rounded_copies(sizes, np.full(len(sizes), rate))
     assert abs((copies * sizes).sum() - rate * sizes.sum()) <= max(10, 0.001 * rate * sizes.sum())
     assert ((copies == np.floor(rate)) | (copies == np.ceil(rate)) | (sizes == 0)).all() and not copies[-2:].any()
 
