@@ -52,6 +52,16 @@ class Capacity:
         return np.array([self.tokens, self.documents or np.inf, self.attention or np.inf], float)
 
 
+def balanced_capacity(tokens: int = 2048) -> Capacity:
+    """Sequences of ``tokens`` tokens where documents and attention cost count too when a piece has several places to go.
+
+    Both have the limits that follow from the tokens: one document per token, and
+    the attention cost of a single piece that fills the sequence. So they never
+    cost a sequence, but their residuals take part in the choice.
+    """
+    return Capacity(tokens, documents=tokens, attention=tokens ** 2, weights=(1.0, 0.3, 0.3))
+
+
 def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.ndarray]:
     """``(sequence, offset)`` of each piece; sequences count from 0 without gaps.
 
@@ -201,14 +211,14 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, tokens: int = 20
 def pack(spark: SparkSession, pieces: DataFrame, capacity: Capacity = Capacity()) -> DataFrame:
     """``pieces`` (with a BIGINT ``length`` of at most ``capacity.tokens``) plus ``sequence_id`` and ``offset``.
 
-    Pieces are packed in random groups of about 20,000, each by one task, which
-    wastes at most a few open sequences per group. Rows keep their other columns;
+    Pieces are packed in groups of about 20,000, drawn by a hash of their first five
+    columns, each by one task, which wastes at most a few open sequences per group. Rows keep their other columns;
     columns named sequence_id or offset are replaced. An empty table gives an
     empty one.
     """
     pieces = write_shared(pieces.drop("sequence_id", "offset"), spark, "pieces")
     groups = max(1, -(-pieces.count() // PACKED_TOGETHER))
-    inner = pieces.withColumn("packed_in", F.pmod(F.xxhash64(*pieces.columns[:3]), F.lit(groups)))
+    inner = pieces.withColumn("packed_in", F.pmod(F.xxhash64(*pieces.columns[:5]), F.lit(groups)))
 
     def run(table: pa.Table) -> pa.Table:
         sequence, offset = best_fit(table.column("length").to_numpy(), capacity)

@@ -65,7 +65,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Documents as token pieces packed into sequences of 2,048 tokens."""
     pieces = packing.token_pieces(_table(spark, folder, "documents"), tokens=2048)
-    return packing.pack(spark, pieces, packing.Capacity(tokens=2048))
+    return packing.pack(spark, pieces, packing.balanced_capacity(tokens=2048))
 
 
 def exact_duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -49,6 +49,48 @@ def test_no_capacity_is_exceeded(capacity):
         assert sequence.max() + 1 <= 1.01 * lengths.sum() / 100 + 1
 
 
+def plain_best_fit(lengths, capacity):
+    """What each sequence holds of every bounded capacity when every piece looks at every sequence."""
+    limit = [capacity.tokens, capacity.documents, capacity.attention]
+    held = []  # sequences with equal bounded sums are as good as each other, whatever else they hold
+    for n in sorted(map(int, lengths), reverse=True):
+        best, at = None, None
+        for i, used in enumerate(held):
+            left = [m and m - u - x for m, u, x in zip(limit, used, (n, 1, n * n))]
+            if all(x is None or x >= 0 for x in left):
+                norm = sum((w * x / m) ** 2 for w, x, m in zip(capacity.weights, left, limit) if m)
+                if best is None or norm < best:
+                    best, at = norm, i
+        if at is None:
+            held.append((0, 0, 0))
+            at = -1
+        held[at] = tuple(u + x for u, x in zip(held[at], (n, 1, n * n)))
+    return bounded(held, capacity)
+
+
+def bounded(held, capacity):
+    limit = [capacity.tokens, capacity.documents, capacity.attention]
+    return sorted(tuple(x for x, m in zip(sums, limit) if m) for sums in held)
+
+
+@pytest.mark.parametrize("capacity", [
+    packing.Capacity(100), packing.Capacity(100, documents=3, weights=(1, 0.7, 0)), packing.Capacity(100, 5, 3900, (1, 0.31, 0.57)),
+    packing.balanced_capacity(100),
+])
+def test_every_piece_goes_where_it_fits_best(capacity):
+    lengths = np.random.default_rng(2).integers(1, 61, 400)
+    sequence, _ = packing.best_fit(lengths, capacity)
+    held = [lengths[sequence == s] for s in range(sequence.max() + 1)]
+    sums = [(int(x.sum()), len(x), int((x * x).sum())) for x in held]
+    assert bounded(sums, capacity) == plain_best_fit(lengths, capacity)
+
+
+def test_more_constraints_cost_no_sequence():
+    lengths = np.minimum(np.random.default_rng(3).lognormal(5, 1.2, 5000).astype(int) + 1, 2048)
+    used = [packing.best_fit(lengths, c)[0].max() for c in (packing.Capacity(2048), packing.balanced_capacity(2048))]
+    assert used[1] <= used[0]
+
+
 def test_packed_rows_keep_their_columns(spark):
     pieces = spark.createDataFrame([(1, 0, 0, 2048, "a", 3), (2, 0, 0, 1, "b", 3), (2, 0, 0, 1, "b", 3)],
                                    "doc_id bigint, piece int, start bigint, length bigint, note string, offset int")
