@@ -56,7 +56,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Tokenize the mix and pack it into sequences of 2,048 tokens."""
-    return packing.pack(spark, packing.token_pieces(docs), packing.Capacity(tokens=2048))
+    return packing.pack(spark, packing.token_pieces(docs), packing.balanced_capacity(tokens=2048))
 
 
 STAGES = [("language", known_language), ("exact copies", first_copies), ("near copies", distinct_texts),
