@@ -94,17 +94,22 @@ def near_vectors(spark: SparkSession, vectors: DataFrame, threshold: float = 0.9
     ``component_id`` is the smallest vec_id reachable over such links and
     ``kept`` marks it. Vectors that are NULL, empty or zero, or hold a NULL or
     non-finite component, link with nothing; nor do vectors of different
-    lengths. Repeated rows count as vectors of their own; an empty table gives
-    an empty one.
+    lengths. Repeated rows count as vectors of their own, also where a vec_id
+    comes again with another vector: each row then has its own links. Rows
+    without a vec_id link and count like any other, but name no component; alone
+    or among themselves, their component_id and ``kept`` are NULL. An empty table
+    gives an empty one.
     """
     rows = vectors.select(F.col("vec_id").cast("bigint").alias("vec_id"),
                           F.col("embedding").cast("array<double>").alias("embedding"))
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
     usable = F.coalesce(F.forall("embedding", finite) & F.exists("embedding", lambda x: x != 0), F.lit(False))
-    named = write_shared(rows.select("vec_id", F.when(usable, F.struct(
-        F.xxhash64("embedding"), F.xxhash64(F.lit(seed), F.reverse("embedding")))).alias("value")), spark, "vector-names")
+    rows = rows.withColumn("value", F.when(usable, F.struct(
+        F.xxhash64("embedding"), F.xxhash64(F.lit(seed), F.reverse("embedding")))))
+    named = write_shared(rows.select("vec_id", "value"), spark, "vector-names")
     classes = write_shared(named.where("value IS NOT NULL").groupBy("value").agg(
-        F.min("vec_id").alias("class_id"), F.count(F.lit(1)).alias("copies")), spark, "vector-classes")
+        F.min("vec_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
+        .withColumn("class_id", F.monotonically_increasing_id()), spark, "vector-classes")
     tables, signs = table_plan(classes.count(), threshold, recall)
 
     def sign(batches):
@@ -124,8 +129,8 @@ def near_vectors(spark: SparkSession, vectors: DataFrame, threshold: float = 0.9
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(offsets, pa.array(keys.ravel()))],
                                              ["class_id", "copies", "embedding", "keys"])
 
-    first = classes.select(F.col("class_id").alias("vec_id"), "class_id", "copies")
-    signed = write_shared(rows.join(first, "vec_id").dropDuplicates(["vec_id"]).select("class_id", "copies", "embedding").mapInArrow(
+    first = rows.join(classes, (rows["value"] == classes["value"]) & F.col("vec_id").eqNullSafe(F.col("first_id")))
+    signed = write_shared(first.dropDuplicates(["class_id"]).select("class_id", "copies", "embedding").mapInArrow(
         sign, "class_id bigint, copies bigint, embedding array<double>, keys array<bigint>"), spark, "signed-vectors")
     placed = signed.select("*", F.posexplode("keys").alias("table", "bucket"), F.size("embedding").alias("width"))
     bucket = ["table", "bucket", "width"]
@@ -140,9 +145,11 @@ def near_vectors(spark: SparkSession, vectors: DataFrame, threshold: float = 0.9
         _compare(threshold), "class_id bigint, links bigint, root bigint"), spark, "vector-links")
     links = found.groupBy("class_id").agg(F.sum("links").alias("links"))
     components = connected_components(spark, found.select("class_id", "root")).withColumnRenamed("node", "class_id")
-    result = classes.join(links, "class_id", "left").join(components, "class_id", "left").select(
-        "value", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        F.coalesce("component", "class_id").alias("component_id"))
+    grouped = write_shared(classes.join(links, "class_id", "left").join(components, "class_id", "left").select(
+        "value", "first_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        F.coalesce("component", "class_id").alias("component")), spark, "vector-components")
+    smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    result = grouped.join(smallest, "component").select("value", "n_links", "component_id")
     joined = named.join(result, "value", "left")
     component = F.coalesce("component_id", "vec_id")
     return joined.select("vec_id", F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"),

@@ -33,6 +33,30 @@ def test_links_and_components(spark, block):
     assert got == want
 
 
+def test_repeated_ids_and_rows_without_one(spark):
+    a, near_a, b, near_b, c = [1.0, 0.0, 0.0], [1.0, 0.1, 0.0], [0.0, 1.0, 0.0], [0.0, 1.0, 0.1], [0.0, 0.0, 1.0]
+    rows = [(7, a), (7, b), (8, near_a), (9, near_b), (5, near_b), (None, a), (None, c), (None, None)]
+    frame = spark.createDataFrame(rows, "vec_id int, embedding array<double>")
+    got = sorted(map(tuple, near_vectors(spark, frame, recall=0.9999999).collect()), key=str)
+    want = [(7, 2, 7, True), (7, 2, 5, False), (8, 2, 7, False), (9, 2, 5, False), (5, 2, 5, True), (None, 2, 7, None),
+            (None, 0, None, None), (None, 0, None, None)]
+    assert got == sorted(want, key=str)
+
+
+def test_recall_of_links_close_to_the_threshold(spark):
+    pairs, dims, rng = 4000, 64, np.random.default_rng(4)
+    x = rng.normal(size=(pairs, dims))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    y = rng.normal(size=(pairs, dims))
+    y -= (x * y).sum(axis=1, keepdims=True) * x
+    y /= np.linalg.norm(y, axis=1, keepdims=True)
+    cosine = rng.uniform(0.9501, 0.955, (pairs, 1))
+    both = np.concatenate([x, cosine * x + np.sqrt(1 - cosine ** 2) * y])
+    frame = spark.createDataFrame([(i, v) for i, v in enumerate(both.tolist())], "vec_id int, embedding array<double>")
+    found = near_vectors(spark, frame).where(f"vec_id >= {pairs} AND component_id = vec_id - {pairs} AND n_links = 1").count()
+    assert found >= 0.999 * pairs
+
+
 def test_no_vectors(spark):
     assert near_vectors(spark, spark.createDataFrame([], "vec_id int, embedding array<float>")).count() == 0
 
