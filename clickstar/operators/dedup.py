@@ -5,11 +5,12 @@ corrected values) or twice with the same load time (an exact copy). The current
 row of a key is the delivery with the greatest load time; deliveries equal in
 key and load time are identical, so no further tie rule is needed.
 
-The reduction is a hash aggregation on the key with one ``max_by`` per column.
+The reduction is an aggregation on the key with one ``max_by`` per column.
 Catalyst prunes the aggregates a report does not use, so a report reads and
-shuffles only the columns it needs; numeric buffers keep the aggregation in the
-hash-based, code-generated path. A key holds a handful of deliveries, so the
-shuffle on the key has no hot group.
+shuffles only the columns it needs. Rows are shuffled on the key first: few keys
+come again within one input split, so aggregating there saves nothing, yet with
+text columns it would sort the whole split in memory. A key holds a handful of
+deliveries, so the shuffle has no hot group.
 """
 
 from __future__ import annotations
@@ -18,12 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_per_key(df: DataFrame, key: str | list[str], order: str = "loaded_at") -> DataFrame:
-    """One row per ``key`` (a column or several): the values of its row with the greatest ``order``."""
+def latest_per_key(df: DataFrame, key: str | list[str], order: str = "loaded_at", joined: bool = False) -> DataFrame:
+    """One row per ``key`` (a column or several): the values of its row with the greatest ``order``.
+
+    ``joined`` rows come from a join on the key, whose shuffle, if it has one, is used again.
+    """
     keys = [key] if isinstance(key, str) else list(key)
     others = [c for c in df.columns if c not in keys and c != order]
     aggs = [F.max_by(c, order).alias(c) for c in others] + [F.max(order).alias(order)]
-    return df.groupBy(*keys).agg(*aggs).select(*df.columns)
+    return (df if joined else df.repartition(*keys)).groupBy(*keys).agg(*aggs).select(*df.columns)
 
 
 def upsert_latest(target: DataFrame, batch: DataFrame, key: str, order: str = "loaded_at") -> DataFrame:

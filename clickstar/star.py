@@ -126,7 +126,7 @@ class Star:
             return self.current(name)
         key = FACT_KEY[name]
         candidates = raw.join(in_scope.select(key), key, "left_semi")
-        return scope(latest_per_key(candidates, key, LOAD_TIME))
+        return scope(latest_per_key(candidates, key, LOAD_TIME, joined=True))
 
     @property
     def clicks(self) -> DataFrame:

@@ -85,3 +85,9 @@ def test_serving_star_prunes_day_partitions(spark, data_dir, scratch):
     plan = _plan(df)
     assert "dynamicpruningexpression(datekey" in plan and "max_by" not in plan
     assert links.links_performance(spark, serving).collect() == links.links_performance(spark, folder).collect()
+
+
+def test_current_rows_are_not_sorted_before_they_are_shuffled(spark, data_dir):
+    clicks = Star.of(spark, os.path.join(data_dir, "sf0.001")).clicks
+    before_shuffle = _plan(clicks).split("Exchange hashpartitioning")
+    assert len(before_shuffle) == 2 and "Sort" not in before_shuffle[1] and "Aggregate" not in before_shuffle[1]
