@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from clickstar.functions.measures import date_of_key
 from clickstar.operators.dedup import latest_per_key
-from clickstar.sources.current_table import committed, part_numbers, read_batches
+from clickstar.sources.current_table import BATCH, committed, part_numbers, read_batches
 from clickstar.streaming.ingest import delivery_stream, write_batch_once
 
 DELTA_SCHEMA = "linkkey long, datekey int, clicks long, atc_clicks long"
 VERSION_SCHEMA = "clickfactkey long, linkkey long, datekey int, is_atc_click boolean, loaded_at timestamp"
+# What a version replaces, stored next to it.
+REPLACED_SCHEMA = "_prev_at timestamp, _prev_link long, _prev_day int, _prev_atc long"
 VERSION_COLUMNS = ["clickfactkey", "linkkey", "datekey", "is_atc_click", "loaded_at"]
 
 
@@ -47,7 +49,7 @@ def _applied_before(spark: SparkSession, versions: str, batch_id: int, keys: Dat
     so the log itself is never shuffled.
     """
     seen = _versions_before(spark, versions, batch_id)
-    return latest_per_key(seen.join(keys, "clickfactkey", "left_semi"), "clickfactkey")
+    return latest_per_key(seen.join(keys, "clickfactkey", "left_semi"), "clickfactkey", joined=True)
 
 
 def compact_versions(spark: SparkSession, table: str, upto: int) -> str:
@@ -72,8 +74,9 @@ def apply_click_batch(batch: DataFrame, batch_id: int, versions: str, deltas: st
     Each click's newest delivery in the batch is compared with the version
     already applied for it: a newer delivery retracts the old (link, day, ATC)
     contribution and adds its own; an older or equal one changes nothing. The
-    applied versions and the summed changes are each committed once per batch
-    id; both depend only on earlier batches, so a replay writes the same rows.
+    applied versions, with what they replace, are committed once per batch id, and
+    the changes are summed from them. Both depend only on earlier batches, so a
+    replay writes the same rows.
     """
     spark = batch.sparkSession
     latest = latest_per_key(batch.select(*VERSION_COLUMNS), "clickfactkey")
@@ -81,17 +84,16 @@ def apply_click_batch(batch: DataFrame, batch_id: int, versions: str, deltas: st
     atc = F.col("is_atc_click").eqNullSafe(True).cast("bigint")
     p = prev.select("clickfactkey", F.col("loaded_at").alias("_prev_at"), F.col("linkkey").alias("_prev_link"),
                     F.col("datekey").alias("_prev_day"), atc.alias("_prev_atc"))
-    newer_rows = latest.join(p, "clickfactkey", "left").where(
-        F.col("_prev_at").isNull() | (F.col("loaded_at") > F.col("_prev_at")))
-    newer = newer_rows.select(*VERSION_COLUMNS)
-    retract = newer_rows.where(F.col("_prev_at").isNotNull()).select(
+    write_batch_once(latest.join(p, "clickfactkey", "left").where(
+        F.col("_prev_at").isNull() | (F.col("loaded_at") > F.col("_prev_at"))), versions, batch_id)
+    newer = spark.read.schema(f"{VERSION_SCHEMA}, {REPLACED_SCHEMA}").parquet(os.path.join(versions, f"{BATCH}{batch_id}"))
+    retract = newer.where(F.col("_prev_at").isNotNull()).select(
         F.col("_prev_link").alias("linkkey"), F.col("_prev_day").alias("datekey"),
         F.lit(-1).cast("bigint").alias("clicks"), (-F.col("_prev_atc")).alias("atc_clicks"))
     add = newer.select("linkkey", "datekey", F.lit(1).cast("bigint").alias("clicks"), atc.alias("atc_clicks"))
     summed = add.unionByName(retract).groupBy("linkkey", "datekey").agg(F.sum("clicks").alias("clicks"),
                                                        F.sum("atc_clicks").alias("atc_clicks"))
     write_batch_once(summed, deltas, batch_id)
-    write_batch_once(newer, versions, batch_id)
 
 
 def start_daily_link_clicks(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True):
