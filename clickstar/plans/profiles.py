@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickstar.functions.measures import n_rows
 from clickstar.plans.oracle_sql import WITH_CURRENT
 from clickstar.session import write_shared
 from clickstar.star import Star
@@ -28,29 +28,33 @@ def frequent_click_profiles(spark, source, min_percent: float = 1.0) -> DataFram
     """Combinations of two or more labels that at least ``min_percent`` percent of the clicks bear, with their lift.
 
     Lift is how much more often the labels come together than if they were
-    independent. Spark's FP-growth finds the combinations without counting rare
-    ones; a column can hold 100 / ``min_percent`` frequent labels at most.
+    independent. Clicks with the same labels are counted together first. A label
+    that is rare by itself is in no frequent combination, so it is dropped before the
+    combinations are counted; a column can hold 100 / ``min_percent`` others at most.
     """
     if not 0 < min_percent <= 100:
         raise ValueError("min_percent must be above 0 and at most 100")
-    mark = lambda i: f"{i:02d}"
-    items = [F.concat(F.lit(mark(i)), F.col(c)) for i, c in enumerate(COLUMNS)]
-    clicks = write_shared(labelled_clicks(Star.of(spark, source)).select(F.array_compact(F.array(*items)).alias("items")), spark, "click-labels")
-    n = clicks.count()
-    empty = ", ".join([*(f"{c} string" for c in COLUMNS), "clicks bigint, lift double"])
-    if not n:
-        return spark.createDataFrame([], empty)
-    # Slightly below the limit, which is then applied exactly.
-    found = FPGrowth(itemsCol="items", minSupport=min_percent / 100 * (1 - 1e-9)).fit(clicks).freqItemsets
-    found = write_shared(found.where(F.col("freq") * 100.0 >= min_percent * n), spark, "frequent-labels")
-    shares = {r["items"][0]: r["freq"] / n for r in found.where(F.size("items") == 1).collect()}
-    if not shares:
-        return spark.createDataFrame([], empty)
-    share = F.create_map(*[F.lit(x) for pair in sorted(shares.items()) for x in pair])
-    chance = F.aggregate("items", F.lit(1.0), lambda product, item: product * F.element_at(share, item))
-    label = lambda i: F.substring(F.get(F.filter("items", lambda x: F.startswith(x, F.lit(mark(i)))), F.lit(0)), 3, 2**31 - 1)
-    return found.where(F.size("items") > 1).select(*[label(i).alias(c) for i, c in enumerate(COLUMNS)], F.col("freq").alias("clicks"),
-                                                   (F.col("freq") / F.lit(n) / chance).alias("lift"))
+    clicks = write_shared(labelled_clicks(Star.of(spark, source)).groupBy(*COLUMNS).agg(n_rows().alias("clicks")), spark, "click-labels")
+    n = clicks.agg(F.sum("clicks")).first()[0] or 0
+    total, often = F.sum("clicks").alias("clicks"), F.col("clicks") * 100.0 >= min_percent * n
+    single = clicks.select("clicks", F.posexplode(F.array(*COLUMNS)).alias("place", "label")).where("label IS NOT NULL")
+    shares = [{} for _ in COLUMNS]
+    for place, label, count in single.groupBy("place", "label").agg(total).where(often).collect():
+        shares[place][label] = count / n
+    known = clicks.select("clicks", *[F.when(F.col(c).isin(list(shares[i])), F.col(c)).alias(c) for i, c in enumerate(COLUMNS)])
+    known = known.groupBy(*COLUMNS).agg(total)
+    # A combination of columns is a number with a bit for each; a click has those whose columns all hold a label.
+    held = sum((F.when(F.col(c).isNotNull(), 1 << i).otherwise(0) for i, c in enumerate(COLUMNS)), F.lit(0))
+    several = F.array(*[F.lit(m) for m in range(2 ** len(COLUMNS)) if m.bit_count() > 1])
+    sets = known.withColumn("held", held).select("*", F.explode(F.filter(several, lambda m: m.bitwiseAND(F.col("held")) == m)).alias("columns"))
+    found = sets.select("clicks", *[F.when(F.col("columns").bitwiseAND(F.lit(1 << i)) != 0, F.col(c)).alias(c) for i, c in enumerate(COLUMNS)]
+                        ).groupBy(*COLUMNS).agg(total).where(often)
+    chance = F.lit(1.0)
+    for c, share in zip(COLUMNS, shares):
+        if share:
+            of_label = F.element_at(F.create_map(*[F.lit(x) for pair in sorted(share.items()) for x in pair]), F.col(c))
+            chance = chance * F.coalesce(of_label, F.lit(1.0))
+    return found.select(*COLUMNS, "clicks", (F.col("clicks") / F.lit(n) / chance).alias("lift"))
 
 
 _SUBSETS = [[c for i, c in enumerate(COLUMNS) if n >> i & 1] for n in range(2 ** len(COLUMNS)) if n.bit_count() > 1]
