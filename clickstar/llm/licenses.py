@@ -11,9 +11,10 @@ family's notices. Lines that were wrapped are joined first, and statements that
 something is not licensed so are passed over. Long paragraphs are classified and compared by windows of
 words, so that a notice is also found in the middle of prose.
 
-Everything runs as DataFrame operations and Spark's own machine learning. A
-paragraph without any of the words in ``CUES`` shares no distinctive word with a
-notice and is passed over before the classifier.
+Everything runs as DataFrame operations and Spark's own machine learning. Only
+paragraphs and windows that can't pass the comparison are kept from the classifier:
+they hold none of the words in ``CUES`` or ``NAMES``, without which too few pairs of a short
+notice are left, and too few word pairs of any notice at all.
 """
 
 from __future__ import annotations
@@ -30,6 +31,9 @@ FEATURES = 1 << 14
 # their cues: wide ones for long notices, narrow ones for short notices. Cues within the same few words share them.
 WIDE, NARROW = 40, 24
 STEP = 8
+# The least share of word pairs in common with a notice, and the pairs from which a notice counts as long.
+LIKE = 0.6
+LONG = 10
 UNKNOWN = "unknown"
 
 # Customary notices and opening sentences of common public licences, by SPDX family.
@@ -136,7 +140,7 @@ CLOSE: dict[str, dict[str, str]] = {
 CLASS_OF = {family: name for name, members in CLOSE.items() for family in members}
 
 # A line of usual width that does not end a sentence goes on in the next one.
-WRAPPED = r"(?<=[^\n]{40}[^\n.!?:;])\n(?=\S)"
+WRAPPED = r"\n(?<=[^\n]{40}[^\n.!?:;]\n)(?=\S)"
 # What something is not licensed under, up to the end of the statement.
 DENIED = (r"(?i)\b(not|never|no longer)( \w+)? (licen[cs]ed|released|distributed|published|available)( \w+)? under\b"
           r".*?(?=\bbut\b|[.;](\s|$)|$)")
@@ -161,6 +165,10 @@ OTHER_USES = [
 CUES = ["licen", "permission", "redistribut", "creative commons", "gnu ", "copyright"]
 
 
+# Words in the names of licences. Short notices without them and without a cue have too little left to be told by.
+NAMES = ["released", "apache", "apache-2.0", "gpl", "bsd", "isc", "cc", "cc0", "mozilla", "eclipse"]
+
+
 def word_list(text: Column) -> Column:
     """Lower-case words of letters, digits, dots, plus and minus signs, without dots at their ends."""
     return F.filter(F.transform(F.split(F.lower(text), r"[^a-z0-9.+-]+"), lambda w: F.btrim(w, F.lit(".-"))),
@@ -277,35 +285,52 @@ def _likeness(words: Column, family: Column, templates: dict[str, list[list[str]
     return F.array_max(F.transform(F.element_at(known, family), share))
 
 
-def _windows(words: Column) -> Column:
-    """The runs of ``words`` to classify: all of them if they fit a window, and the windows around cues."""
+def _enough(known: Column, like: float) -> Column:
+    """Whether ``known`` pairs of notices suffice for a long notice or a part of one; fewer tell no licence by themselves."""
+    return known >= LONG * like - 1e-9
+
+
+def _windows(words: Column, known: Column, like: float) -> Column:
+    """The runs of ``words`` to classify: all of them if they fit a window, and the windows that may hold a notice.
+
+    ``known`` lists the places of word pairs that are in a notice.
+    """
     size = F.size(words)
-    near = lambda i: F.concat(F.array_join(F.slice(words, i, F.lit(STEP + 1)), " "), F.lit(" "))
-    cues = F.filter(F.sequence(F.lit(1), F.greatest(size, F.lit(1)), F.lit(STEP)), lambda i: has_cue(near(i)))
+    near = lambda i: F.slice(words, i, F.lit(STEP + 1))
+    told = lambda i: has_cue(F.concat(F.array_join(near(i), " "), F.lit(" "))) | F.arrays_overlap(near(i), F.array(*map(F.lit, NAMES)))
 
     def around(width: int) -> Column:
         first = lambda i: F.greatest(F.least(i - (width - STEP) // 2, size - width + 1), F.lit(1))
-        return F.transform(cues, lambda i: F.slice(words, first(i), F.lit(width)))
+        within = lambda i: F.size(F.filter(known, lambda k: (k >= first(i)) & (k < first(i) + width - 1)))
+        starts = F.filter(F.sequence(F.lit(1), F.greatest(size, F.lit(1)), F.lit(STEP)),
+                          lambda i: told(i) | _enough(within(i), like))
+        return F.transform(starts, lambda i: F.slice(words, first(i), F.lit(width)))
 
     return F.when(size <= NARROW, F.array(words)).when(
         size <= WIDE, F.concat(F.array(words), around(NARROW))).otherwise(F.concat(around(WIDE), around(NARROW)))
 
 
-def license_notices(docs: DataFrame, model: LicenseModel, like: float = 0.6) -> DataFrame:
+def license_notices(docs: DataFrame, model: LicenseModel, like: float = LIKE) -> DataFrame:
     """``(doc_id, paragraph, family, probability, likeness)``: confirmed notices in ``docs(doc_id, text)``.
 
     Paragraphs are lines, counted from 0 after wrapped ones are joined; one with notices of several families has
     a row for each. ``likeness`` is the share of word pairs in common with the
     closest notice of the family, ``like`` its least value.
     """
-    lines = docs.where(has_cue(F.col("text"))).select(
+    lines = docs.where("text IS NOT NULL").select(
         F.col("doc_id").cast("bigint").alias("doc_id"),
         F.posexplode(F.split(F.regexp_replace("text", WRAPPED, " "), "\n")).alias("paragraph", "line"))
-    stated = F.regexp_replace("line", DENIED, " ")
-    cued = lines.where(has_cue(F.col("line"))).withColumn("line", stated).where(has_cue(F.col("line")))
-    words = cued.select("doc_id", "paragraph", word_list(F.col("line")).alias("words"),
-                                                       F.monotonically_increasing_id().alias("row"))
-    windows = words.select("doc_id", "paragraph", "row", F.explode(_windows(F.col("words"))).alias("words"))
+    # Each step explodes its one value, so that later steps read it instead of working it out again.
+    once = lambda value, name: F.explode(F.array(value)).alias(name)
+    denied = F.when(F.contains(F.lower("line"), F.lit("under")), F.regexp_replace("line", DENIED, " ")).otherwise(F.col("line"))
+    stated = lines.select("doc_id", "paragraph", once(denied, "line"))
+    words = stated.select("doc_id", "paragraph", "line", once(word_list(F.col("line")), "words"))
+    pairs = sorted({pair for notices in model.templates.values() for notice in notices for pair in notice})
+    placed = F.array_compact(F.transform(_pairs(F.col("words")), lambda pair, i: F.when(pair.isin(pairs), i + 1)))
+    known = words.select("*", once(placed, "known"))
+    told = has_cue(F.concat("line", F.lit(" "))) | F.arrays_overlap("words", F.array(*map(F.lit, NAMES)))
+    likely = known.where(told | _enough(F.size("known"), like)).withColumn("row", F.monotonically_increasing_id())
+    windows = likely.select("doc_id", "paragraph", "row", F.explode(_windows(F.col("words"), F.col("known"), like)).alias("words"))
     named = model.classify(windows).where(F.col("family") != UNKNOWN)
     alike = named.withColumn("likeness", _likeness(F.col("words"), F.col("family"), model.templates)).where(F.col("likeness") >= like)
     return alike.groupBy("row", "doc_id", "paragraph", "family").agg(

@@ -90,3 +90,19 @@ def test_odd_rows(spark, model):
     got = {r["doc_id"]: (r["licenses"], r["notices"]) for r in licenses.license_scan(spark, docs, model).collect()}
     assert got == {1: ([], 0), 2: ([], 0), 3: ([], 0), 4: ([], 0), 5: (["CC-BY"], 2)}
     assert licenses.license_scan(spark, docs.limit(0), model).count() == 0
+
+
+def test_notices_without_a_cue_word_are_read_too(spark, model):
+    # Made-up notices: short ones that only name the licence, and a part of a long one.
+    part = "to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish"
+    texts = {"Released under CC BY-SA 4.0.": ["CC-BY-SA"], part: ["MIT"], " ".join(["bread and cheese"] * 30 + [part] + ["in the sun"] * 30): ["MIT"]}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    assert docs.where(licenses.has_cue(F.col("text"))).count() == 0
+    got = {r["doc_id"]: r["licenses"] for r in licenses.license_scan(spark, docs, model).collect()}
+    assert got == dict(enumerate(texts.values()))
+
+
+def test_no_short_notice_passes_without_its_telling_words(spark, model):
+    for pairs in (pairs for notices in model.templates.values() for pairs in notices if len(pairs) < licenses.LONG):
+        left = [p for p in pairs if not any(c in f"{p} " for c in licenses.CUES) and not set(p.split()) & set(licenses.NAMES)]
+        assert len(left) < licenses.LIKE * len(pairs), pairs
