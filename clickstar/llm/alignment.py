@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +23,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstar.llm.packing import BYTE_SIGNS, gathered
-from clickstar.llm.subwords import PieceModel, SPACE, in_portions, model_path, piece_model
+from clickstar.llm.subwords import BLOCK, PieceModel, SPACE, in_portions, model_path, piece_model
 from clickstar.session import write_shared
 
 FIRST_FILE = "byte_bpe_50k.json"
-PORTION = 4 << 20
+# Characters whose equal words are aligned once, and characters whose links are in memory at once.
+PORTION, ROWS_PORTION = 4 << 20, 1 << 19
 WORDS_AT_ONCE = 500
 SHIFT = 32
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -43,6 +46,8 @@ class Aligner:
     def __init__(self, first: str, second: str):
         from tokenizers import Tokenizer
 
+        # Spark runs a task on each core already; more threads would only hold more memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(first)
         self.tokenizer.encode_special_tokens = True
         self.pieces: PieceModel = piece_model(second)
@@ -76,6 +81,11 @@ class Aligner:
 
         A link is the first token's id times 2**32 plus the second one's.
         """
+        parts = [self._align_block(distinct.slice(at, n)) for at, n in in_portions(distinct, BLOCK) or [(0, 0)]]
+        joined = {k: np.concatenate([part[k] for part in parts]) for k in parts[0] if k != "groups"}
+        return joined | {"groups": [text for part in parts for text in part["groups"]]}
+
+    def _align_block(self, distinct: pa.Array) -> dict[str, tuple]:
         stops = np.cumsum(pc.binary_length(distinct).to_numpy().astype(np.int64))
         a, b = self.first_ids(distinct.to_pylist()), self.pieces.many_word_ids(distinct)[0].astype(np.int64)
         a_ends, b_ends = np.cumsum(self.first_bytes[a]), np.cumsum(self.second_bytes[b])
@@ -106,6 +116,13 @@ ALIGNED = ("doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigi
            "same_times array<int>, other array<bigint>, other_times array<int>")
 
 
+def _coded_words(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
+    """``(words per text, words of all texts one after another)``; texts that cannot be aligned have no words."""
+    words = [WORDS.findall(" " + t) if t and SPACE not in t else [] for t in texts.to_pylist()]
+    count = np.fromiter(map(len, words), np.int64, len(words))
+    return count, pa.array(chain.from_iterable(words), pa.string()).dictionary_encode()
+
+
 def _lists(values: np.ndarray, rows: np.ndarray, n: int, kind: pa.DataType) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(rows, np.arange(n + 1)), pa.int32()), pa.array(values, kind))
 
@@ -128,21 +145,26 @@ def align_texts(docs: DataFrame, first: str | None = None, second: str | None =
     """
     paths = first or os.path.join(os.environ["TOKENIZER_DIR"], FIRST_FILE), model_path(second)
 
-    def aligned(ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
-        both, n = aligner(*paths), len(texts)
-        words = [WORDS.findall(" " + t) if t and SPACE not in t else [] for t in texts.to_pylist()]
-        count = np.fromiter(map(len, words), np.int64, n)
-        coded = pa.array([w for one in words for w in one], pa.string()).dictionary_encode()
+    def aligned(ids: pa.Array, texts: pa.Array) -> Iterator[pa.RecordBatch]:
+        both = aligner(*paths)
+        count, coded = _coded_words(texts)
         codes = coded.indices.to_numpy().astype(np.int64)
         found = both.align(coded.dictionary)
+        pairs, found["links"] = np.unique(found["links"], return_inverse=True)
+        stops = np.concatenate(([0], np.cumsum(count)))
+        # A text has many more links than the distinct words, so fewer texts have theirs in memory at once.
+        for at, n in in_portions(texts, ROWS_PORTION):
+            yield linked(both, found, pairs, ids.slice(at, n), codes[stops[at]:stops[at + n]], count[at:at + n])
+
+    def linked(both: Aligner, found: dict, pairs: np.ndarray, ids: pa.Array, codes: np.ndarray, count: np.ndarray) -> pa.RecordBatch:
+        n = len(ids)
         row = np.repeat(np.arange(n), count)
         sums = [np.bincount(row, found[k][codes], n).astype(np.int64) for k in ("n_a", "n_b", "n_groups", "n_links")]
         at, pieces, groups = 0, found["groups"], []
         for k in count.tolist():
             groups.append(b"".join(map(pieces.__getitem__, codes[at:at + k].tolist()))[:-1].decode())
             at += k
-        pairs, code = np.unique(found["links"], return_inverse=True)
-        code, per_row = gathered(code, found["n_links"], codes, count)
+        code, per_row = gathered(found["links"], found["n_links"], codes, count)
         key, times = np.unique(np.repeat(np.arange(n), per_row) * max(1, len(pairs)) + code, return_counts=True)
         row, pair = key // max(1, len(pairs)), pairs[key % max(1, len(pairs))]
         a = pair >> SHIFT
@@ -155,7 +177,7 @@ def align_texts(docs: DataFrame, first: str | None = None, second: str | None =
     def run(batches):
         for batch in batches:
             for at, n in in_portions(batch.column(1), PORTION):
-                yield aligned(batch.column(0).slice(at, n), batch.column(1).slice(at, n))
+                yield from aligned(batch.column(0).slice(at, n), batch.column(1).slice(at, n))
 
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(run, ALIGNED)
 

@@ -2,8 +2,10 @@
 
 import os
 import random
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -76,3 +78,16 @@ def test_repeated_rows_and_no_rows(spark):
     found = alignment.count_links(spark, alignment.align_texts(docs)).collect()
     assert sorted((r["doc_id"] or 0, r["n_links"], r["count_sum"]) for r in found) == [(0, 1, 3), (1, 1, 3), (1, 1, 3)]
     assert alignment.count_links(spark, alignment.align_texts(docs.limit(0))).collect() == []
+
+
+def test_memory_beyond_the_result_is_bounded():
+    both = alignment.aligner(os.path.join(os.environ["TOKENIZER_DIR"], alignment.FIRST_FILE), subwords.model_path(None))
+    rng = random.Random(2)
+    # Made-up words: 80,000 different ones, so that they fill several blocks.
+    words = pa.array([" " + "".join(rng.choices("aeinorst", k=9)) + str(i) for i in range(80_000)])
+    tracemalloc.start()
+    found = both.align(words)
+    held, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(found["groups"]) == len(words) == len(found["n_links"])
+    assert peak - held < 100 << 20, (held >> 20, peak >> 20)
