@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from clickstar.functions.measures import as_money
 from clickstar.operators.aggregate import by_groupings, click_measures
-from clickstar.operators.dedup import upsert_latest
 from clickstar.plans.ingest import DEFAULT_CUTOFF, current_rows, utc_instant
 from clickstar.plans.oracle_sql import CURRENT_CLICKS_SQL
 from clickstar.schema import CLICKS, FACT_KEY, LOAD_TIME
@@ -38,12 +37,13 @@ def click_aggregate(clicks: DataFrame, links: DataFrame) -> DataFrame:
     """
     keys = ["campaignkey", "retailerkey", "locationkey", "devicekey", "linkkey"]
     sets = by_groupings(clicks, {k: ("datekey", k) for k in keys}, click_measures())
-    rows = sets.select("datekey", F.col("grouping").alias("dimension"), F.coalesce(*keys).alias("key"), "clicks", "atc_clicks", "value_sum")
-    plain = rows.where("dimension <> 'linkkey'").withColumn("member", F.col("key").cast("string"))
-    types = rows.where("dimension = 'linkkey'").join(links.select(F.col("linkkey").alias("key"), "link_type_name"), "key", "left")
-    per_type = types.groupBy("datekey", F.col("link_type_name").alias("member")).agg(
-        *[F.sum(c).alias(c) for c in ("clicks", "atc_clicks", "value_sum")]).withColumn("dimension", F.lit("link_type_name"))
-    return plain.drop("key").unionByName(per_type).select("datekey", "dimension", "member", "clicks", "atc_clicks", "value_sum")
+    rows = sets.select("datekey", "grouping", F.coalesce(*keys).alias("key"), "clicks", "atc_clicks", "value_sum")
+    # All dimensions pass the lookup together, so the clicks are read and added up only once.
+    by_link = F.col("grouping") == "linkkey"
+    named = rows.join(links.select("linkkey", "link_type_name"), by_link & (F.col("key") == F.col("linkkey")), "left").select(
+        "datekey", F.when(by_link, "link_type_name").otherwise(F.col("grouping")).alias("dimension"),
+        F.when(by_link, F.col("link_type_name")).otherwise(F.col("key").cast("string")).alias("member"), "clicks", "atc_clicks", "value_sum")
+    return named.groupBy("datekey", "dimension", "member").agg(*[F.sum(c).alias(c) for c in ("clicks", "atc_clicks", "value_sum")])
 
 
 def _paths(folder: str) -> tuple[str, str]:
@@ -63,6 +63,16 @@ def _on_days(rows: DataFrame, days: list[int | None]) -> DataFrame:
     return rows.where(known | F.col("datekey").isNull() if None in days else known)
 
 
+def _latest_values(clicks: DataFrame) -> DataFrame:
+    """The aggregated columns of each click's latest delivery.
+
+    They are kept as one value, so Spark sorts the rows of a task, which can spill, and holds no table of all its clicks.
+    """
+    values = F.struct("datekey", "campaignkey", "retailerkey", "locationkey", "devicekey", "linkkey", "is_atc_click", "click_value")
+    key = FACT_KEY[CLICKS]
+    return clicks.repartition(key).groupBy(key).agg(F.max_by(values, LOAD_TIME).alias("latest")).select("latest.*")
+
+
 def store_click_aggregate(spark: SparkSession, deliveries: DataFrame, links: DataFrame, folder: str) -> None:
     """Start the stored tables in the new folder ``folder`` from all click deliveries so far."""
     clicks, aggregate = _paths(folder)
@@ -88,7 +98,8 @@ def add_to_click_aggregate(spark: SparkSession, deliveries: DataFrame, links: Da
     stored = read_table(spark, clicks, CLICKS)
     days = touched_days(stored, deliveries)
     if days:
-        now = _on_days(upsert_latest(stored, deliveries, FACT_KEY[CLICKS], LOAD_TIME), days)
+        # Clicks stored on other days are not in this load, so they are not read.
+        now = _latest_values(_on_days(stored, days).unionByName(deliveries.select(*stored.columns)))
         _write_part(click_aggregate(now, links), spark.createDataFrame([(d,) for d in days], "datekey int"), aggregate)
         add_deliveries(deliveries, clicks)
     return days

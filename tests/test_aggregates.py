@@ -41,3 +41,11 @@ def test_a_load_without_rows_changes_nothing(spark, data_dir, scratch):
     path, folder = os.path.join(data_dir, "sf0.001"), os.path.join(scratch, "aggregate")
     got = rows(aggregates.refresh_click_aggregate(spark, path, cutoff="2030-01-01", output=folder).collect())
     assert got == rows(duck(path).execute(aggregates.REFRESH_CLICK_AGGREGATE_SQL).fetchall())
+
+
+def test_clicks_are_read_once_and_reduced_by_sorting(spark, data_dir):
+    star = Star.from_parquet(spark, os.path.join(data_dir, "sf0.001"))
+    reduced = aggregates._latest_values(star.table("factlinkclicks"))
+    assert "SortAggregate" in reduced._jdf.queryExecution().executedPlan().toString()
+    plan = aggregates.click_aggregate(reduced, star.dimlink)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("max_by(struct(") == reduced._jdf.queryExecution().executedPlan().toString().count("max_by(struct(") > 0
