@@ -11,11 +11,15 @@ shuffles only the columns it needs. Rows are shuffled on the key first: few keys
 come again within one input split, so aggregating there saves nothing, yet with
 text columns it would sort the whole split in memory. A key holds a handful of
 deliveries, so the shuffle has no hot group.
+
+Jobs that store or return whole rows use :func:`latest_rows`, which picks a row
+instead of aggregating each column: with text columns, an aggregation would sort
+the rows all the same and then update every column for every row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -30,6 +34,13 @@ def latest_per_key(df: DataFrame, key: str | list[str], order: str = "loaded_at"
     return (df if joined else df.repartition(*keys)).groupBy(*keys).agg(*aggs).select(*df.columns)
 
 
+def latest_rows(df: DataFrame, key: str, order: str = "loaded_at") -> DataFrame:
+    """The rows of :func:`latest_per_key`, faster when all columns are used."""
+    newest_first = Window.partitionBy(key).orderBy(F.col(order).desc())
+    ranked = df.repartition(key).withColumn("_rank", F.row_number().over(newest_first))
+    return ranked.where("_rank = 1").select(*df.columns)
+
+
 def upsert_latest(target: DataFrame, batch: DataFrame, key: str, order: str = "loaded_at") -> DataFrame:
     """Merge a batch of deliveries into a current table by ``key``; the latest delivery wins.
 
@@ -44,4 +55,4 @@ def upsert_latest(target: DataFrame, batch: DataFrame, key: str, order: str = "l
     keys = batch.select(key).distinct()
     untouched = target.join(keys, key, "left_anti")
     touched = target.join(keys, key, "left_semi").unionByName(batch)
-    return untouched.unionByName(latest_per_key(touched, key, order))
+    return untouched.unionByName(latest_rows(touched, key, order))

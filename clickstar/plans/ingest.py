@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickstar.operators.dedup import latest_per_key
+from clickstar.operators.dedup import latest_rows
 from clickstar.schema import CLICKS, FACT_KEY, LOAD_TIME, SCHEMAS, VISITS
 from clickstar.session import scratch_path
 from clickstar.sources.conform import conform
@@ -25,7 +25,7 @@ from clickstar.star import Star
 
 def current_rows(deliveries: DataFrame, fact: str) -> DataFrame:
     """Check deliveries against the declared schema and keep the latest per fact key."""
-    return latest_per_key(conform(deliveries, SCHEMAS[fact], fact), FACT_KEY[fact], LOAD_TIME)
+    return latest_rows(conform(deliveries, SCHEMAS[fact], fact), FACT_KEY[fact], LOAD_TIME)
 
 
 def _ingest(spark, source, fact: str, output: str | None) -> DataFrame:

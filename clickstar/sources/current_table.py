@@ -16,7 +16,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickstar.operators.dedup import latest_per_key
+from clickstar.operators.dedup import latest_rows
 from clickstar.schema import FACT_KEY, LOAD_TIME, SCHEMAS
 
 SNAPSHOT, BATCH = "snapshot=", "batch="
@@ -82,9 +82,9 @@ def read_table(spark: SparkSession, table: str, fact: str) -> DataFrame:
         return spark.createDataFrame([], schema) if started else spark.read.parquet(table)
     batches = read_batches(spark, table, schema, newest).select(*names)
     if not snapshots:
-        return latest_per_key(batches, FACT_KEY[fact], LOAD_TIME)
+        return latest_rows(batches, FACT_KEY[fact], LOAD_TIME)
     rows = spark.read.schema(schema).parquet(os.path.join(table, f"{SNAPSHOT}{newest}")).select(*names)
-    return latest_per_key(rows.unionByName(batches), FACT_KEY[fact], LOAD_TIME) if later else rows
+    return latest_rows(rows.unionByName(batches), FACT_KEY[fact], LOAD_TIME) if later else rows
 
 
 def compact_table(spark: SparkSession, table: str, fact: str) -> None:

@@ -18,7 +18,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from clickstar.operators.dedup import latest_per_key
+from clickstar.operators.dedup import latest_rows
 from clickstar.schema import FACT_KEY, LOAD_TIME, SCHEMAS
 from clickstar.sources.current_table import BATCH, committed, compact_table, read_table
 
@@ -46,7 +46,7 @@ def start_current_table(stream: DataFrame, fact: str, table: str, checkpoint: st
     key = FACT_KEY[fact]
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(latest_per_key(batch, key, LOAD_TIME), table, batch_id)
+        write_batch_once(latest_rows(batch, key, LOAD_TIME), table, batch_id)
 
     writer = stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

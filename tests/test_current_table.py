@@ -31,6 +31,13 @@ def test_loads_and_merges_can_be_repeated(spark, scratch):
     assert rows(ingest.merge_click_deliveries(spark, star, "2024-01-20 00:00:00")) == want
 
 
+def test_whole_rows_are_picked_without_aggregating_columns(spark):
+    clicks = edge_star(spark).table(CLICKS)
+    got = ingest.current_rows(clicks.unionByName(clicks), CLICKS)
+    assert "Aggregate" not in got._jdf.queryExecution().executedPlan().toString()
+    assert rows(got) == rows(latest_per_key(clicks, "clickfactkey"))
+
+
 def test_stream_goes_on_after_compaction(spark, scratch):
     clicks = edge_frames(spark)[CLICKS]
     feed, table, checkpoint = (os.path.join(scratch, x) for x in ("feed", "table", "checkpoint"))
