@@ -11,7 +11,7 @@ from clickstar.sources.current_table import read_batches
 from clickstar.streaming.ingest import delivery_stream, write_batch_once
 
 SCORES = "linkkey long, score_date date, score double"
-SEEN = "clickfactkey long"
+SEEN = "clickfactkey long, linkkey long, loaded_at timestamp"
 # A score this many halvings below the least one reported is taken for 0.
 FADED = 50
 
@@ -24,6 +24,9 @@ def apply_trending_batch(batch: DataFrame, batch_id: int, table: str, half_life_
     from day to day, writes out the dates that have ended and leaves the new state;
     links whose score has faded drop out of it. Everything depends on earlier batches
     only and is committed once per batch id, so a replay changes nothing.
+
+    The batch's new clicks are stored first and scored from there, so that neither the
+    deliveries nor the keys of all earlier clicks are read again for each table written.
     """
     spark = batch.sparkSession
     seen, scores = os.path.join(table, "seen"), os.path.join(table, "scores")
@@ -36,8 +39,9 @@ def apply_trending_batch(batch: DataFrame, batch_id: int, table: str, half_life_
     newest = max(d for d in (newest, still_open) if d)
     first = batch.groupBy("clickfactkey").agg(F.min_by(F.struct("linkkey", "loaded_at"), "loaded_at").alias("first"))
     new = first.join(read_batches(spark, seen, SEEN, -1, batch_id), "clickfactkey", "left_anti")
+    write_batch_once(new.select("clickfactkey", "first.*"), seen, batch_id)
     hours_left = (day + 1) * 24 - F.unix_micros("loaded_at") / 3.6e9
-    clicks = new.select("first.*").where("linkkey IS NOT NULL").select(
+    clicks = read_batches(spark, seen, SEEN, batch_id - 1, batch_id + 1).where("linkkey IS NOT NULL").select(
         "linkkey", F.date_from_unix_date(day).alias("score_date"), F.pow(F.lit(0.5), hours_left / half_life_hours).alias("score"))
     daily = clicks.unionByName(before).groupBy("linkkey", "score_date").agg(F.sum("score").alias("score"))
     lasts = F.greatest(F.lit(0), F.ceil((F.log2(F.col("score") / min_score) + FADED) * half_life_hours / 24).cast("int"))
@@ -48,10 +52,11 @@ def apply_trending_batch(batch: DataFrame, batch_id: int, table: str, half_life_
     found = faded.groupBy("linkkey", "score_date").agg(F.sum(F.col("score") * decay).alias("score"))
     if still_open:  # dates before it have been written
         found = found.where(F.col("score_date") >= F.lit(still_open))
-    ended = found.where((F.col("score_date") < F.lit(newest)) & (F.col("score") >= min_score))
-    write_batch_once(ended, os.path.join(table, "trending"), batch_id)
-    write_batch_once(found.where(F.col("score_date") == F.lit(newest)), scores, batch_id)
-    write_batch_once(new.select("clickfactkey"), seen, batch_id)
+    is_open = F.col("score_date") == F.lit(newest)
+    found = found.where(is_open | (F.col("score") >= min_score)).persist()
+    write_batch_once(found.where(~is_open), os.path.join(table, "trending"), batch_id)
+    write_batch_once(found.where(is_open), scores, batch_id)
+    found.unpersist()
 
 
 def stream_trending_links(spark: SparkSession, deliveries: str, table: str, checkpoint: str, half_life_hours: float = 24.0,

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import random
+import shutil
 
 import pytest
 
@@ -48,3 +49,31 @@ def test_scores(spark, scratch, cuts, half_life, least):
         scores = os.path.join(table, "scores")
         last = max(part_numbers(spark, scores, "batch="))
         assert 4 not in {r["linkkey"] for r in read_batches(spark, scores, trending.SCORES, last - 1).collect()}
+
+
+def test_a_batch_is_read_twice_at_most(spark, scratch):
+    rows, reads = made_up_deliveries(), spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        reads.add(1)
+        return row
+
+    batch = spark.createDataFrame(spark.sparkContext.parallelize(rows).map(counted), "clickfactkey long, linkkey long, loaded_at timestamp")
+    trending.apply_trending_batch(batch, 0, scratch, 24, 1)
+    assert reads.value == 2 * len(rows)  # for the newest date, and for each click's first delivery
+
+
+def test_a_batch_stopped_between_its_tables_is_completed(spark, scratch):
+    whole, stopped = os.path.join(scratch, "whole"), os.path.join(scratch, "stopped")
+    # Made-up odd rows: a click without a key comes twice, one without a load time once.
+    rows = made_up_deliveries() + [(None, 1, START), (None, 1, START), (5000, 2, None)]
+    batch = spark.createDataFrame(rows, "clickfactkey long, linkkey long, loaded_at timestamp")
+    trending.apply_trending_batch(batch, 0, whole, 24, 1)
+    shutil.copytree(os.path.join(whole, "seen"), os.path.join(stopped, "seen"))
+    for _ in range(2):
+        trending.apply_trending_batch(batch, 0, stopped, 24, 1)
+    for name in ("trending", "scores"):
+        first, second = ({(r["score_date"], r["linkkey"]): r["score"] for r in read_batches(
+            spark, os.path.join(table, name), trending.SCORES).collect()} for table in (whole, stopped))
+        assert first and second == pytest.approx(first, rel=1e-9)
+    assert read_batches(spark, os.path.join(stopped, "seen"), trending.SEEN).count() == len({key for key, _, _ in rows})
