serving_star_reports: keep only totals that reports show, labelled once

Symptom: The shared totals held every campaign, page and pair of keys, though reports show only one campaign, page or retailer of them, and were shuffled anew to get their labels for each leaderboard.
Evidence: With 2.0 million click and 2.4 million visit deliveries (0.09 GB), a run shuffled 692 MB, read 18.9 million rows and took 1,116 CPU seconds a GB; 153 MB of the shuffle came after the current facts were stored.
Fix: Members that no report shows are added up together, totals get their labels once before they are stored, and rows with equal labels are summed before they are spread over the reports.
Effect: at 1 GB of input CPU 1552 -> 1152 s, shuffle 6.30 -> 5.82 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 1.42 GB, longest task 40 -> 15 s, peak JVM execution memory of a task 403 -> 302 MB; at 6 GB of input CPU 6502 -> 4177 s, shuffle 40.49 -> 35.66 GB, spill 0.00 -> 0.00 GB, read 12.52 -> 8.85 GB, longest task 44 -> 17 s, peak JVM execution memory of a task 676 -> 738 MB; with hot keys, at 1 GB of input CPU 1469 -> 1057 s, shuffle 6.21 -> 5.77 GB, spill 0.00 -> 0.00 GB, read 1.89 -> 1.40 GB, longest task 38 -> 13 s, peak JVM execution memory of a task 403 -> 236 MB.

@@ -1,9 +1,10 @@
 """Every dashboard report from one pass over each stored fact.
 
 The facts are added up once under a handful of groupings: per day and link, per
-day and campaign, and so on. All reports are sums over these totals, so each row of
-totals states its share in every report that it counts towards, and one more
-aggregation gives all reports together. More reports add no further scan.
+day and campaign, and so on. The totals are stored with their members' labels. All
+reports are sums over them, so each row of totals states its share in every report
+that it counts towards, and one more aggregation gives all reports together. More
+reports add no further scan.
 """
 
 from __future__ import annotations
@@ -26,28 +27,39 @@ MEMBERS = {k: (e.dimension, e.key, e.lookup, None, None) for k, e in ENTITIES.it
     "device": ("dimdevice", "devicekey", None, "device_type", "browser")}
 # Totals of two keys: the first one's kind scopes a report, the second one is ranked or listed.
 PAIRS = {"campaign links": ("campaign", "link"), "retailer products": ("retailer", "product")}
+# The entities that reports of one entity are about.
+CHOSEN = {"campaign": campaigns.DEFAULT_CAMPAIGN, "link": links.DEFAULT_LINK, "page": pages.DEFAULT_PAGE,
+          "product": products.DEFAULT_PRODUCT, "retailer": products.DEFAULT_RETAILER}
 VISITED = ("page", "campaign")
 PAGE_SIZE = 20
 
 
-def fact_totals(star: Star) -> DataFrame:
+def fact_totals(star: Star, chosen: dict[str, list[int]]) -> DataFrame:
     """Clicks, add-to-cart clicks, value and visits of the current facts, per grouping.
 
     Returns ``(grouping, kind, key, other, tag, datekey, ...)``: ``kind`` and ``key``
     name the member, ``other`` the second key of a pair, ``tag`` a UTM source.
+
+    Reports compare all links, products and retailers, and the visits of all pages. Of
+    campaigns, pages' clicks, pairs and tags they only show those of the ``chosen`` keys per
+    kind, so the others are added up under a NULL key instead of one by one.
     """
     key = {kind: member[1] for kind, member in MEMBERS.items()}
+    if_chosen = lambda kind, k: F.when(F.col(key[kind]).isin(chosen[kind]), F.col(k))
     groupings = {kind: ("datekey", k) for kind, k in key.items()} | {
-        name: (key[a], key[b]) for name, (a, b) in PAIRS.items()} | {"campaign tags": ("campaignkey", "utm_source")}
-    clicks = by_groupings(star.clicks, groupings, click_measures())
+        name: (key[a], name) for name, (a, _) in PAIRS.items()} | {"campaign tags": ("campaignkey", "utm_source")}
+    clicks = star.clicks.withColumns({name: if_chosen(a, key[b]) for name, (a, b) in PAIRS.items()} | {
+        key[kind]: if_chosen(kind, key[kind]) for kind in VISITED} | {"utm_source": if_chosen("campaign", "utm_source")})
+    clicks = by_groupings(clicks, groupings, click_measures())
     is_in = lambda name: F.col("grouping") == name
     first = {**{k: k for k in key}, **{name: a for name, (a, _) in PAIRS.items()}, "campaign tags": "campaign"}
     own = F.coalesce(*[F.when(is_in(name), F.col(key[kind])) for name, kind in first.items()])
     kinds = F.coalesce(*[F.when(is_in(name), F.lit(kind)) for name, kind in first.items()])
-    other = F.coalesce(*[F.when(is_in(name), F.col(key[b])) for name, (_, b) in PAIRS.items()])
+    other = F.coalesce(*PAIRS)
     clicks = clicks.select("grouping", kinds.alias("kind"), own.alias("key"), other.alias("other"),
                            F.col("utm_source").alias("tag"), "datekey", "clicks", "atc_clicks", "value_sum")
-    visits = by_groupings(star.visits, {k: ("datekey", key[k]) for k in VISITED}, [n_rows().alias("visits")])
+    visits = star.visits.withColumn("campaignkey", if_chosen("campaign", "campaignkey"))
+    visits = by_groupings(visits, {k: ("datekey", key[k]) for k in VISITED}, [n_rows().alias("visits")])
     visits = visits.select(F.concat("grouping", F.lit(" visits")).alias("grouping"), F.col("grouping").alias("kind"),
                            F.coalesce(*[key[k] for k in VISITED]).alias("key"), "datekey", "visits")
     return clicks.unionByName(visits, allowMissingColumns=True)
@@ -69,8 +81,8 @@ def report_shares(start, end) -> list[tuple[str, Column, Column | None, Column |
     of = lambda grouping: c("grouping") == grouping
     day, clicks, atc, value, visits = c("fulldate"), c("clicks"), c("atc_clicks"), c("value_sum"), c("visits")
     window, on_calendar = day.between(to_date(start), to_date(end)), day.isNotNull()
-    # Any grouping by day and one key covers all facts; devices and the pages visited are the ones with the fewest rows.
-    all_clicks, all_visits = of("device"), of("page visits")
+    # Any grouping by day and one key covers all facts; campaigns have the fewest rows, as most are added up together.
+    all_clicks, all_visits = of("campaign"), of("campaign visits")
     shares = [("overview_total_clicks", all_clicks & c("datekey").between(date_key(start), date_key(end)), None, None, clicks, None),
               ("overview_total_atc_clicks", all_clicks & window, None, None, atc, None),
               ("overview_total_page_visits", all_visits & window, None, None, visits, None),
@@ -91,9 +103,7 @@ def report_shares(start, end) -> list[tuple[str, Column, Column | None, Column |
     typed = of("link") & (c("first") == links.DEFAULT_LINK_TYPE)
     shares += [("links_total_clicks", typed, None, None, clicks, None), ("links_total_atc_clicks", typed, None, None, atc, None),
                ("links_conversion_rate", typed, None, None, atc, clicks)]
-    chosen = {"campaign": campaigns.DEFAULT_CAMPAIGN, "link": links.DEFAULT_LINK, "page": pages.DEFAULT_PAGE,
-              "product": products.DEFAULT_PRODUCT, "retailer": products.DEFAULT_RETAILER}
-    for kind, entity in chosen.items():
+    for kind, entity in CHOSEN.items():
         own = of(kind) & (c("entity") == entity)
         shares += [("campaign_total_clicks" if kind == "campaign" else f"{kind}_clicks", own, None, None, clicks, None),
                    (f"{kind}_click_trends", own & on_calendar, None, day, clicks, None)]
@@ -112,6 +122,13 @@ def report_shares(start, end) -> list[tuple[str, Column, Column | None, Column |
                      ("campaign_utm_performance", of("campaign tags") & own & (c("tag") != ""), c("tag"), None, clicks, None)]
 
 
+def labelled_totals(totals: DataFrame) -> DataFrame:
+    """Totals added up over the members that differ in no label or chosen entity, as sums over labels need no keys."""
+    entity = F.when(F.col("entity").isin([*CHOSEN.values()]), F.col("entity")).alias("entity")
+    measures = [F.sum(n).alias(n) for n in ("clicks", "atc_clicks", "value_sum", "visits")]
+    return totals.groupBy("grouping", "known", entity, "first", "second", "tag", "datekey", "fulldate", "datetime").agg(*measures)
+
+
 def summed_reports(spark: SparkSession, totals: DataFrame, shares: list[tuple]) -> DataFrame:
     """``(report, label, date, value)``: the reports that ``shares`` of ``totals`` add up to; KPIs without facts are 0."""
     amount = lambda x: F.lit(x).cast("decimal(38,2)")
@@ -166,8 +183,12 @@ def all_reports(spark, source, start_date=overview.DEFAULT_START, end_date=overv
     star = Star.of(spark, source)
     dims = members(star)
     days = star.dimdate.select("datekey", "fulldate", "datetime")
-    totals = write_shared(fact_totals(star), spark, "fact-totals").join(dims, ["kind", "key"], "left").join(days, "datekey", "left")
-    return summed_reports(spark, totals, report_shares(start_date, end_date)).unionByName(leaderboards(totals, dims))
+    named = dims.where(F.col("entity").isin([*CHOSEN.values()])).select("kind", "entity", "key").collect()
+    chosen = {kind: [row["key"] for row in named if (row["kind"], row["entity"]) == (kind, entity)] for kind, entity in CHOSEN.items()}
+    totals = fact_totals(star, chosen).join(dims, ["kind", "key"], "left").join(days, "datekey", "left")
+    totals = write_shared(totals, spark, "fact-totals")
+    sums = summed_reports(spark, labelled_totals(totals), report_shares(start_date, end_date))
+    return sums.unionByName(leaderboards(totals, dims))
 
 
 def serving_star_reports(spark, source, output: str | None = None) -> DataFrame:
